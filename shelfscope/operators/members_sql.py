@@ -129,3 +129,83 @@ SELECT user_id,
   {", ".join(rounded_share_sql("n_" + p, "trx_all") + " AS trx_" + p for p in _DAYPART_HOURS)}
 FROM buys
 """
+
+
+def _member_category_receipts_sql() -> str:
+    from shelfscope.config import CATEGORIES, category_column
+    cols = ",\n  ".join(
+        f"CAST(coalesce(c.\"{category_column(name)}\", 0) AS BIGINT) AS {category_column(name)}"
+        for name in CATEGORIES)
+    sums = ",\n    ".join(
+        f"count(DISTINCT CASE WHEN category = '{name}' THEN receipt_id END) "
+        f"AS \"{category_column(name)}\"" for name in CATEGORIES)
+    return f"""
+WITH {scoped_lines_cte(_C.start, _C.end, _C.region)},
+c AS (SELECT user_id,
+    {sums}
+  FROM lines GROUP BY user_id)
+SELECT m.user_id,
+  {cols}
+FROM (SELECT DISTINCT user_id FROM user_tags) m LEFT JOIN c ON c.user_id = m.user_id
+"""
+
+
+MEMBER_CATEGORY_RECEIPTS_SQL = _member_category_receipts_sql()
+
+MEMBER_SHARE_OF_WALLET_SQL = f"""
+WITH {scoped_lines_cte(PRODUCT_SCOPE.start, PRODUCT_SCOPE.end, PRODUCT_SCOPE.region)},
+s AS (
+  SELECT user_id, category,
+    CAST(coalesce(sum(discount_price * quantity), 0) AS DECIMAL(20,2)) AS spend
+  FROM lines WHERE category IS NOT NULL GROUP BY user_id, category),
+t AS (SELECT user_id, sum(spend) AS total FROM s GROUP BY user_id)
+SELECT s.user_id, s.category, s.spend,
+  CASE WHEN t.total = 0 THEN NULL
+       ELSE CAST(CAST(s.spend * 100 AS BIGINT) AS DOUBLE)
+            / CAST(CAST(t.total * 100 AS BIGINT) AS DOUBLE) END AS share
+FROM s JOIN t ON t.user_id = s.user_id
+"""
+
+MEMBER_REGION_ACTIVITY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT receipt_id, user_id, shop_id, receipt_timestamp FROM receipts
+  WHERE user_id > 0 AND receipt_timestamp
+    BETWEEN TIMESTAMP '{PRODUCT_SCOPE.start}' AND TIMESTAMP '{PRODUCT_SCOPE.end}'),
+l AS (
+  SELECT r.user_id, lower(trim(s.region_block_code)) AS region, r.receipt_id, r.shop_id,
+         i.discount_price * i.quantity AS amount
+  FROM r JOIN shops s ON s.shop_id = r.shop_id
+  JOIN receipt_item i ON i.receipt_id = r.receipt_id
+  WHERE i.promotion_type = 0 AND s.region_block_code IS NOT NULL)
+SELECT user_id, region, CAST(count(DISTINCT receipt_id) AS BIGINT) AS receipts,
+  CAST(count(DISTINCT shop_id) AS BIGINT) AS shops,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS spend
+FROM l GROUP BY user_id, region
+"""
+
+VISIT_TO_PURCHASE_CONVERSION_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT receipt_id, user_id, shop_id, receipt_timestamp FROM receipts
+  WHERE user_id > 0 AND receipt_timestamp BETWEEN TIMESTAMP '{_C.start}' AND TIMESTAMP '{_C.end}'),
+b AS (
+  SELECT DISTINCT s.region_block_code, r.user_id
+  FROM r JOIN shops s ON s.shop_id = r.shop_id
+  JOIN receipt_item i ON i.receipt_id = r.receipt_id
+  JOIN product_class c ON c.product_id = i.product_id
+  WHERE i.promotion_type = 0 AND s.region_block_code IS NOT NULL),
+v AS (
+  SELECT DISTINCT u.user_id FROM user_tags u
+  WHERE u.user_id IN (SELECT user_id FROM telemetry WHERE region_id = {_C.telemetry_region}
+    AND timestamp BETWEEN TIMESTAMP '{_C.start}' AND TIMESTAMP '{_C.end}')),
+nv AS (SELECT count(*) AS n FROM v),
+g AS (SELECT DISTINCT region_block_code FROM shops WHERE region_block_code IS NOT NULL),
+pb AS (
+  SELECT b.region_block_code, count(*) AS buyers, count(v.user_id) AS converted
+  FROM b LEFT JOIN v ON v.user_id = b.user_id GROUP BY b.region_block_code)
+SELECT g.region_block_code, CAST(nv.n AS BIGINT) AS visitors,
+  CAST(coalesce(pb.buyers, 0) AS BIGINT) AS buyers,
+  CAST(coalesce(pb.converted, 0) AS BIGINT) AS converted,
+  CASE WHEN nv.n = 0 THEN NULL
+       ELSE CAST(coalesce(pb.converted, 0) AS DOUBLE) / CAST(nv.n AS DOUBLE) END AS conversion
+FROM g CROSS JOIN nv LEFT JOIN pb ON pb.region_block_code = g.region_block_code
+"""
