@@ -82,19 +82,29 @@ def unique_product_tags(product_tags: DataFrame) -> DataFrame:
     return product_tags.dropDuplicates(["product_id"])
 
 
-def product_profile(tables: Tables, scope: Scope) -> DataFrame:
-    """Sales profile of every sold product of the target category that is in
-    the catalogue: tags, shop reach, buyer gender mix, daypart and weekpart
-    shares and price spread."""
-    lines = scoped_lines(tables, scope, category=scope.category)
+def class_product_profile(tables: Tables, scope: Scope, category: int | None) -> DataFrame:
+    """Profile columns plus medium_pid for every sold catalogue product of
+    `category`, or of every class when `category` is None."""
+    lines = scoped_lines(tables, scope, category=category)
     stats = product_sales_stats(lines, unique_members(tables.user_tags))
     products = tables.dim("products").select("product_id", "friendly_name")
+    classes = tables.dim("product_class").select("product_id", "medium_pid")
+    if category is not None:
+        classes = classes.where(F.col("medium_pid") == category)
     sugar = tables.dim("drink_tags").select("product_id", "f_sugar")
     volume = tables.dim("product_tags", unique_product_tags).select("product_id", "small_vol_tag")
     return (stats.join(products, "product_id", "inner")
+            .join(classes, "product_id", "inner")
             .join(sugar, "product_id", "left")
             .join(volume, "product_id", "left")
-            .select(*PROFILE_COLUMNS))
+            .select("medium_pid", *PROFILE_COLUMNS))
+
+
+def product_profile(tables: Tables, scope: Scope) -> DataFrame:
+    """Sales profile of every sold product of the target category that is in
+    the catalogue: tags, shop reach, buyer gender mix, daypart and weekpart
+    shares and price spread."""
+    return class_product_profile(tables, scope, scope.category).select(*PROFILE_COLUMNS)
 
 
 def product_profile_all_categories(tables: Tables, scope: Scope) -> DataFrame:
