@@ -209,3 +209,8 @@ SELECT g.region_block_code, CAST(nv.n AS BIGINT) AS visitors,
        ELSE CAST(coalesce(pb.converted, 0) AS DOUBLE) / CAST(nv.n AS DOUBLE) END AS conversion
 FROM g CROSS JOIN nv LEFT JOIN pb ON pb.region_block_code = g.region_block_code
 """
+
+CUSTOMER_FEATURES_INCREMENTAL_SQL = f"""
+SELECT user_id, uv, pv, trx_all, visited_shops, purchased_skus, amount_per_trx, buy_or_not
+FROM ({CUSTOMER_FEATURES_SQL})
+"""

@@ -14,6 +14,7 @@ from shelfscope.operators import approx, members, products, quality
 from shelfscope.operators.sales import scoped_lines
 from shelfscope.plans.workspace import fresh_path, save
 from shelfscope.sources import ingest
+from shelfscope.streaming import incremental
 from shelfscope.sources.tables import Tables, table_path
 
 
@@ -187,3 +188,24 @@ def ingest_catalogue(spark: SparkSession, source: str) -> DataFrame:
     dim = ingest.catalogue(t.products, t.dim("product_class"), t.dim("drink_tags"),
                            t.dim("product_tags"))
     return save(spark, dim, "catalogue")
+
+
+def customer_features_incremental(spark: SparkSession, source: str,
+                                  scope: Scope = CUSTOMER_SCOPE) -> DataFrame:
+    """Folds the window's days into fresh member state and writes the table.
+
+    Each day is first delivered as it stood at the end of that day, in
+    reverse order, so receipts uploaded later are missing; then every day is
+    delivered again complete. Days without late rows are recognised as
+    replays and skipped, days with late rows are refolded.
+    """
+    tables = Tables(spark, source)
+    state = fresh_path(spark, "member_state")
+    days = incremental.window_days(scope)
+    for day in reversed(days):
+        incremental.fold_day(spark, tables, state, day, scope,
+                             arrived_by=f"{day.isoformat()} 23:59:59.999999")
+    for day in days:
+        incremental.fold_day(spark, tables, state, day, scope)
+    return save(spark, incremental.current_features(spark, tables, state),
+                "customer_features_incremental")
