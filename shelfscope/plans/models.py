@@ -236,3 +236,15 @@ def category_silhouette_squared(spark: SparkSession, source: str,
     points = _class_points(spark, source, scope)
     return mean_silhouette(squared_silhouette_points(points, "product_id", "medium_pid",
                                                      list(S.FEATURES)))
+
+
+def clear_fitted() -> None:
+    """Forget the fitted models of this process, releasing their cached inputs."""
+    with _LOCK:
+        for run in _FORESTS.values():
+            run.inputs.unpersist()
+        for seg in _SEGMENTS.values():
+            seg.features.unpersist()
+            seg.assignment.unpersist()
+        _FORESTS.clear()
+        _SEGMENTS.clear()
