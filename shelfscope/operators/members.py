@@ -19,7 +19,9 @@ from shelfscope.functions.expressions import (
     age_band_flags, cents, daypart_flag, gender_flags, in_window, line_amount, member_days,
     share,
 )
-from shelfscope.operators.sales import scoped_lines, unclassified_scoped_lines
+from shelfscope.operators.sales import (
+    receipt_products, scoped_lines, unclassified_scoped_lines,
+)
 from shelfscope.sources.tables import Tables
 
 DAYPART_SHARE_COLUMNS = tuple(f"trx_{name}" for name, _ in DAYPARTS)
@@ -59,21 +61,21 @@ def visit_counts(telemetry: DataFrame, scope: Scope) -> DataFrame:
             .select("user_id", F.lit(1).cast("long").alias("uv"), "pv"))
 
 
-def receipt_rows(lines: DataFrame, category: int | None = None) -> DataFrame:
+def receipt_rows(rp: DataFrame, category: int | None = None) -> DataFrame:
     """One row per (user_id, receipt_id) with the receipt's shop, time, spend and
-    whether it holds a line of `category`. Runs without a shuffle on lines
-    partitioned by receipt_id."""
+    whether it holds a line of `category`, from receipt-product rows. Runs
+    without a shuffle on rows partitioned by receipt_id."""
     target = (F.max(F.when(F.col("medium_pid") == category, 1).otherwise(0))
               if category is not None else F.lit(0))
-    return (lines
+    return (rp
             .groupBy("receipt_id", "user_id", "shop_id", "receipt_timestamp")
-            .agg(F.sum(line_amount()).alias("amount"), target.alias("has_target")))
+            .agg(F.sum("amount").alias("amount"), target.alias("has_target")))
 
 
-def purchase_counts(lines: DataFrame, category: int | None = None) -> DataFrame:
+def purchase_counts(rp: DataFrame, category: int | None = None) -> DataFrame:
     """Per buying member: receipts, receipts per daypart, shops, products,
-    spend in cents and the category label."""
-    per_receipt = receipt_rows(lines, category)
+    spend in cents and the category label, from receipt-product rows."""
+    per_receipt = receipt_rows(rp, category)
     per_member = (per_receipt
                   .groupBy("user_id")
                   .agg(F.count(F.lit(1)).alias("trx_all"),
@@ -82,7 +84,7 @@ def purchase_counts(lines: DataFrame, category: int | None = None) -> DataFrame:
                        F.count_distinct("shop_id").alias("visited_shops"),
                        F.coalesce(cents(F.sum("amount")), F.lit(0)).alias("amount_cents"),
                        F.max("has_target").alias("buy_or_not")))
-    skus = (lines.groupBy("user_id")
+    skus = (rp.groupBy("user_id")
             .agg(F.count_distinct("product_id").alias("purchased_skus")))
     return per_member.join(skus, "user_id", "inner")
 
@@ -102,7 +104,7 @@ def daypart_share_columns(counts_prefix: str = "n_", out_prefix: str = "trx_",
 
 def member_purchase_counts(lines: DataFrame) -> DataFrame:
     """Receipts, shops, distinct products and basket value per buying member."""
-    pc = purchase_counts(lines)
+    pc = purchase_counts(receipt_products(lines))
     return pc.select("user_id", "trx_all", "visited_shops", "purchased_skus",
                      amount_per_trx(F.col("amount_cents"), F.col("trx_all"))
                      .alias("amount_per_trx"))
@@ -110,7 +112,7 @@ def member_purchase_counts(lines: DataFrame) -> DataFrame:
 
 def member_daypart_shares(lines: DataFrame) -> DataFrame:
     """Share of each buying member's receipts in each part of the day."""
-    per_member = (receipt_rows(lines)
+    per_member = (receipt_rows(receipt_products(lines))
                   .groupBy("user_id")
                   .agg(F.count(F.lit(1)).alias("trx_all"),
                        *[F.sum(daypart_flag("receipt_timestamp", name)).alias(f"n_{name}")
@@ -118,7 +120,7 @@ def member_daypart_shares(lines: DataFrame) -> DataFrame:
     return per_member.select("user_id", *daypart_share_columns())
 
 
-def customer_features(tables: Tables, scope: Scope) -> DataFrame:
+def customer_features(tables: Tables, scope: Scope, rp: DataFrame | None = None) -> DataFrame:
     """The member feature table: one row per member of user_tags.
 
     Demographics and tenure, app visits in the telemetry region, purchase
@@ -129,7 +131,9 @@ def customer_features(tables: Tables, scope: Scope) -> DataFrame:
     """
     members = demographic_flags(unique_members(tables.user_tags), scope)
     visits = visit_counts(tables.telemetry, scope)
-    purchases = purchase_counts(scoped_lines(tables, scope), scope.category)
+    if rp is None:
+        rp = receipt_products(scoped_lines(tables, scope))
+    purchases = purchase_counts(rp, scope.category)
     joined = members.join(visits, "user_id", "left").join(purchases, "user_id", "left")
     zero = F.lit(0).cast("long")
     trx = F.coalesce(F.col("trx_all"), zero)
@@ -146,11 +150,14 @@ def customer_features(tables: Tables, scope: Scope) -> DataFrame:
 
 
 def member_category_receipts(tables: Tables, scope: Scope,
-                             categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
+                             categories: tuple[str, ...] = CATEGORIES,
+                             rp: DataFrame | None = None) -> DataFrame:
     """Distinct receipts per member holding each category, one column per
     category, for every member of user_tags (0 when none)."""
-    lines = scoped_lines(tables, scope).where(F.col("category").isin(*categories))
-    per_receipt = lines.select("user_id", "receipt_id", "category").distinct()
+    if rp is None:
+        rp = receipt_products(scoped_lines(tables, scope))
+    per_receipt = (rp.where(F.col("category").isin(*categories))
+                   .select("user_id", "receipt_id", "category").distinct())
     counts = (per_receipt.groupBy("user_id")
               .agg(*[F.sum(F.when(F.col("category") == c, 1).otherwise(0)).cast("long")
                      .alias(category_column(c)) for c in categories]))

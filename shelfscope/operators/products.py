@@ -18,7 +18,7 @@ from shelfscope.functions.expressions import (
     age_band_name, cents, daypart_flag, daypart_name, is_weekend, round_ratio,
 )
 from shelfscope.operators.members import unique_members
-from shelfscope.operators.sales import scoped_lines
+from shelfscope.operators.sales import receipt_products, scoped_lines
 from shelfscope.sources.tables import Tables
 
 PROFILE_COLUMNS = (
@@ -28,26 +28,21 @@ PROFILE_COLUMNS = (
 )
 
 
-def product_receipts(lines: DataFrame) -> DataFrame:
-    """One row per (product, receipt) with the receipt's buyer, shop and time."""
-    return lines.select("product_id", "receipt_id", "user_id", "new_shop_id",
-                        "receipt_timestamp").distinct()
-
-
-def product_sales_stats(lines: DataFrame, members: DataFrame) -> DataFrame:
+def product_sales_stats(pr: DataFrame, members: DataFrame) -> DataFrame:
     """Shop reach, buyer gender mix, daypart and weekpart shares and price
-    spread per product of `lines`.
+    spread per product of the receipt-product rows `pr`.
 
     members: one row per user_id with gender; buyers without a row count in
     the denominator of the gender shares.
     """
-    pr = product_receipts(lines)
     receipt_stats = (pr.groupBy("product_id")
                      .agg(F.count(F.lit(1)).alias("receipts"),
                           *[F.sum(daypart_flag("receipt_timestamp", name)).alias(f"n_{name}")
                             for name, _ in DAYPARTS],
                           F.sum(F.when(is_weekend("receipt_timestamp"), 1).otherwise(0))
-                          .alias("n_weekend")))
+                          .alias("n_weekend"),
+                          F.min("min_price").alias("min_price"),
+                          F.max("max_price").alias("max_price")))
     buyers = (pr.select("product_id", "user_id").distinct()
               .join(members.select("user_id", "gender"), "user_id", "left")
               .groupBy("product_id")
@@ -57,14 +52,10 @@ def product_sales_stats(lines: DataFrame, members: DataFrame) -> DataFrame:
     shops = (pr.where(F.col("new_shop_id").isNotNull())
              .select("product_id", "new_shop_id").distinct()
              .groupBy("product_id").agg(F.count(F.lit(1)).alias("shops_num")))
-    prices = (lines.groupBy("product_id")
-              .agg(F.min("discount_price").alias("min_price"),
-                   F.max("discount_price").alias("max_price")))
     receipts = F.col("receipts")
     return (receipt_stats
             .join(buyers, "product_id", "inner")
             .join(shops, "product_id", "left")
-            .join(prices, "product_id", "inner")
             .select("product_id",
                     F.coalesce("shops_num", F.lit(0).cast("long")).alias("shops_num"),
                     round_ratio(F.col("n_male"), F.col("buyers")).alias("per_male"),
@@ -82,11 +73,18 @@ def unique_product_tags(product_tags: DataFrame) -> DataFrame:
     return product_tags.dropDuplicates(["product_id"])
 
 
-def class_product_profile(tables: Tables, scope: Scope, category: int | None) -> DataFrame:
+def scoped_receipt_products(tables: Tables, scope: Scope, category: int | None) -> DataFrame:
+    return receipt_products(scoped_lines(tables, scope, category=category))
+
+
+def class_product_profile(tables: Tables, scope: Scope, category: int | None,
+                          rp: DataFrame | None = None) -> DataFrame:
     """Profile columns plus medium_pid for every sold catalogue product of
-    `category`, or of every class when `category` is None."""
-    lines = scoped_lines(tables, scope, category=category)
-    stats = product_sales_stats(lines, unique_members(tables.user_tags))
+    `category`, or of every class when `category` is None. `rp` may pass in
+    the matching receipt-product rows when the caller has them materialised."""
+    if rp is None:
+        rp = scoped_receipt_products(tables, scope, category)
+    stats = product_sales_stats(rp, unique_members(tables.user_tags))
     products = tables.dim("products").select("product_id", "friendly_name")
     classes = tables.dim("product_class").select("product_id", "medium_pid")
     if category is not None:
@@ -100,17 +98,19 @@ def class_product_profile(tables: Tables, scope: Scope, category: int | None) ->
             .select("medium_pid", *PROFILE_COLUMNS))
 
 
-def product_profile(tables: Tables, scope: Scope) -> DataFrame:
+def product_profile(tables: Tables, scope: Scope, rp: DataFrame | None = None) -> DataFrame:
     """Sales profile of every sold product of the target category that is in
     the catalogue: tags, shop reach, buyer gender mix, daypart and weekpart
     shares and price spread."""
-    return class_product_profile(tables, scope, scope.category).select(*PROFILE_COLUMNS)
+    return class_product_profile(tables, scope, scope.category, rp).select(*PROFILE_COLUMNS)
 
 
-def product_profile_all_categories(tables: Tables, scope: Scope) -> DataFrame:
+def product_profile_all_categories(tables: Tables, scope: Scope,
+                                   rp: DataFrame | None = None) -> DataFrame:
     """The product profile rules applied to every class at once."""
-    lines = scoped_lines(tables, scope)
-    stats = product_sales_stats(lines, unique_members(tables.user_tags))
+    if rp is None:
+        rp = scoped_receipt_products(tables, scope, None)
+    stats = product_sales_stats(rp, unique_members(tables.user_tags))
     classes = tables.dim("product_class").select("product_id", "medium_pid")
     products = tables.dim("products").select("product_id")
     return (stats.join(products, "product_id", "left_semi")

@@ -73,3 +73,23 @@ def unclassified_scoped_lines(tables: Tables, scope: Scope) -> DataFrame:
              .where(F.col("promotion_type") == scope.promotion_type)
              .select("receipt_id", "product_id", "quantity", "discount_price"))
     return receipts.join(items, "receipt_id", "inner")
+
+
+def receipt_products(lines: DataFrame) -> DataFrame:
+    """One row per (receipt, product) with the receipt's attributes, the
+    product's class and the lines' spend and unit-price range.
+
+    Grouping keys start with receipt_id, so on lines partitioned by
+    receipt_id this needs no shuffle. Member and product aggregates all
+    derive from this one subplan, which lets Spark reuse its exchanges
+    instead of joining the fact tables once per aggregate.
+    """
+    return (lines
+            .groupBy("receipt_id", "user_id", "shop_id", "new_shop_id", "receipt_timestamp",
+                     "product_id", "medium_pid", "category")
+            .agg(F.sum(F.col("discount_price") * F.col("quantity")).alias("amount"),
+                 F.min("discount_price").alias("min_price"),
+                 F.max("discount_price").alias("max_price"),
+                 F.sum("discount_price").alias("paid"),
+                 F.sum(F.when(F.col("discount_price").isNotNull(), F.col("item_sell_price")))
+                 .alias("listed")))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.config import CUSTOMER_SCOPE, PRODUCT_SCOPE, Scope
 from shelfscope.operators import approx, members, products, quality
-from shelfscope.operators.sales import scoped_lines
-from shelfscope.plans.workspace import fresh_path, save
+from shelfscope.operators.sales import receipt_products, scoped_lines
+from shelfscope.plans.workspace import cached, fresh_path, save
 from shelfscope.sources import ingest
 from shelfscope.streaming import incremental
 from shelfscope.sources.tables import Tables, table_path
@@ -27,8 +27,9 @@ def scoped_sales_lines(spark: SparkSession, source: str,
 def customer_features(spark: SparkSession, source: str,
                       scope: Scope = CUSTOMER_SCOPE) -> DataFrame:
     """Writes the member feature table (schemas are checked on load)."""
-    return save(spark, members.customer_features(Tables(spark, source), scope),
-                "customer_features")
+    tables = Tables(spark, source)
+    with cached(receipt_products(scoped_lines(tables, scope))) as rp:
+        return save(spark, members.customer_features(tables, scope, rp), "customer_features")
 
 
 def member_demographic_flags(spark: SparkSession, source: str,
@@ -80,13 +81,18 @@ def visit_to_purchase_conversion(spark: SparkSession, source: str,
 def product_profile(spark: SparkSession, source: str,
                     scope: Scope = PRODUCT_SCOPE) -> DataFrame:
     """Writes the sales profile of the target category's sold products."""
-    return save(spark, products.product_profile(Tables(spark, source), scope),
-                "product_profile")
+    tables = Tables(spark, source)
+    with cached(products.scoped_receipt_products(tables, scope, scope.category)) as rp:
+        return save(spark, products.product_profile(tables, scope, rp), "product_profile")
 
 
 def product_profile_all_categories(spark: SparkSession, source: str,
                                    scope: Scope = PRODUCT_SCOPE) -> DataFrame:
-    return products.product_profile_all_categories(Tables(spark, source), scope)
+    """Writes the profile of every sold catalogue product of every class."""
+    tables = Tables(spark, source)
+    with cached(products.scoped_receipt_products(tables, scope, None)) as rp:
+        return save(spark, products.product_profile_all_categories(tables, scope, rp),
+                    "product_profile_all_categories")
 
 
 def paid_to_list_ratio(spark: SparkSession, source: str,

@@ -24,10 +24,11 @@ from shelfscope.config import (
 from shelfscope.ml import propensity as P
 from shelfscope.ml import segmentation as S
 from shelfscope.operators import members, products
+from shelfscope.operators.sales import receipt_products, scoped_lines
 from shelfscope.operators.silhouette import (
     euclidean_silhouette_points, group_silhouettes, mean_silhouette, squared_silhouette_points,
 )
-from shelfscope.plans.workspace import fresh_path, save
+from shelfscope.plans.workspace import cached, fresh_path, save
 from shelfscope.sources.tables import Tables
 
 _LOCK = Lock()
@@ -53,9 +54,10 @@ def member_model_inputs(spark: SparkSession, source: str,
                         test_share: float = TEST_SHARE) -> DataFrame:
     """Written model inputs with the holdout flag, one row per member."""
     tables = Tables(spark, source)
-    inputs = P.model_inputs(members.customer_features(tables, scope),
-                            members.member_category_receipts(tables, scope))
-    return save(spark, P.holdout_split(inputs, seed, test_share), "member_model_inputs")
+    with cached(receipt_products(scoped_lines(tables, scope))) as rp:
+        inputs = P.model_inputs(members.customer_features(tables, scope, rp),
+                                members.member_category_receipts(tables, scope, rp=rp))
+        return save(spark, P.holdout_split(inputs, seed, test_share), "member_model_inputs")
 
 
 def forest_run(spark: SparkSession, source: str, scope: Scope = CUSTOMER_SCOPE,
@@ -139,8 +141,10 @@ class SegmentationRun:
 def product_features(spark: SparkSession, source: str,
                      scope: Scope = PRODUCT_SCOPE) -> DataFrame:
     """Writes the 16 model inputs per sold product of the target category."""
-    profile = products.product_profile(Tables(spark, source), scope)
-    return save(spark, S.product_features(profile), "product_features")
+    tables = Tables(spark, source)
+    with cached(products.scoped_receipt_products(tables, scope, scope.category)) as rp:
+        profile = products.product_profile(tables, scope, rp)
+        return save(spark, S.product_features(profile), "product_features")
 
 
 def segmentation_run(spark: SparkSession, source: str, scope: Scope = PRODUCT_SCOPE,
@@ -218,10 +222,13 @@ def product_segmentation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _class_points(spark: SparkSession, source: str, scope: Scope) -> DataFrame:
-    profile = products.class_product_profile(Tables(spark, source), scope, None)
-    features = save(spark, S.product_features(profile), "class_product_features")
-    classes = profile.select("product_id", "medium_pid")
-    return features.join(classes, "product_id", "inner")
+    """Written model inputs with medium_pid for every sold product of every class."""
+    tables = Tables(spark, source)
+    with cached(products.scoped_receipt_products(tables, scope, None)) as rp:
+        profile = products.class_product_profile(tables, scope, None, rp)
+        features = S.product_features(profile).join(
+            profile.select("product_id", "medium_pid"), "product_id", "inner")
+        return save(spark, features, "class_product_features")
 
 
 def category_separation_silhouette(spark: SparkSession, source: str,

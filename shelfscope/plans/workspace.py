@@ -9,6 +9,9 @@ another wrote. Reading a written table back also cuts the plan's lineage.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +56,15 @@ def save(spark: SparkSession, df: DataFrame, name: str,
     the columns in the order of `df`."""
     written = write_table(df, fresh_path(spark, name), partition_by)
     return written.select(*df.columns)
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep `df` in executor memory (spilling to disk) while a job reads it
+    several times; released afterwards. Lost blocks are recomputed from the
+    plan, so a lost executor costs time, not correctness."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from shelfscope.sources.schemas import (
 )
 
 
+# Whether a dimension table passed the broadcast size check, per Spark
+# application and file, so repeated jobs in one session count it only once.
+_SMALL: dict[tuple[str, str], bool] = {}
+_SMALL_LOCK = Lock()
+
+
 def table_path(source: str, name: str) -> str:
     return os.path.join(source, f"{name}.parquet")
 
@@ -58,8 +65,13 @@ class Tables:
         if name not in DIMENSIONS:
             return False
         if name not in self._small:
-            # A row count of a Parquet dimension reads only file footers.
-            self._small[name] = self[name].count() <= MAX_BROADCAST_ROWS
+            key = (self.spark.sparkContext.applicationId,
+                   table_path(self.source, name) if self.source else f"frame:{id(self[name])}")
+            with _SMALL_LOCK:
+                if key not in _SMALL:
+                    # A row count of a Parquet dimension reads only file footers.
+                    _SMALL[key] = self[name].count() <= MAX_BROADCAST_ROWS
+                self._small[name] = _SMALL[key]
         return self._small[name]
 
     def dim(self, name: str, derive=None) -> DataFrame:

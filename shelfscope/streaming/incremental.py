@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.config import CUSTOMER_SCOPE, Scope
 from shelfscope.operators.members import receipt_rows, unique_members
-from shelfscope.operators.sales import scoped_lines
+from shelfscope.operators.sales import receipt_products, scoped_lines
 from shelfscope.sources.tables import Tables
 
 PARTS = ("receipts", "shops", "products", "visits")
@@ -84,7 +84,7 @@ def _read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def _day_partials(day_view: Tables, scope: Scope) -> dict[str, DataFrame]:
     lines = scoped_lines(day_view, scope)
-    per_receipt = receipt_rows(lines, scope.category)
+    per_receipt = receipt_rows(receipt_products(lines), scope.category)
     receipts = (per_receipt.groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("trx_all"),
                      (F.coalesce(F.sum("amount"), F.lit(0)) * 100).cast("long")
