@@ -74,19 +74,43 @@ def receipt_rows(rp: DataFrame, category: int | None = None) -> DataFrame:
 
 def purchase_counts(rp: DataFrame, category: int | None = None) -> DataFrame:
     """Per buying member: receipts, receipts per daypart, shops, products,
-    spend in cents and the category label, from receipt-product rows."""
-    per_receipt = receipt_rows(rp, category)
-    per_member = (per_receipt
-                  .groupBy("user_id")
-                  .agg(F.count(F.lit(1)).alias("trx_all"),
-                       *[F.sum(daypart_flag("receipt_timestamp", name)).alias(f"n_{name}")
-                         for name, _ in DAYPARTS],
-                       F.count_distinct("shop_id").alias("visited_shops"),
-                       F.coalesce(cents(F.sum("amount")), F.lit(0)).alias("amount_cents"),
-                       F.max("has_target").alias("buy_or_not")))
-    skus = (rp.groupBy("user_id")
-            .agg(F.count_distinct("product_id").alias("purchased_skus")))
-    return per_member.join(skus, "user_id", "inner")
+    spend in cents and the category label, from receipt-product rows.
+
+    One pass: every row becomes up to three (member, kind, key) facts - the
+    receipt with its time, spend and label, the shop, the product. Grouping
+    facts by (user_id, kind, key) removes repeats (map-side first, so a
+    receipt's products collapse before the shuffle); grouping those by
+    user_id counts them. The fact tables are read once, no DISTINCT aggregate
+    is needed, and a heavy member is spread over many tasks by the key.
+    """
+    target = (F.when(F.col("medium_pid") == category, 1).otherwise(0)
+              if category is not None else F.lit(0))
+    facts = rp.select("user_id", F.explode(F.array(
+        F.struct(F.lit("r").alias("kind"), F.col("receipt_id").alias("key"),
+                 F.col("receipt_timestamp").alias("ts"), F.col("amount").alias("amount"),
+                 target.alias("target")),
+        F.struct(F.lit("s").alias("kind"), F.col("shop_id").alias("key"),
+                 F.lit(None).cast("timestamp_ntz").alias("ts"),
+                 F.lit(None).cast(rp.schema["amount"].dataType).alias("amount"),
+                 F.lit(None).cast("int").alias("target")),
+        F.struct(F.lit("p").alias("kind"), F.col("product_id").alias("key"),
+                 F.lit(None).cast("timestamp_ntz").alias("ts"),
+                 F.lit(None).cast(rp.schema["amount"].dataType).alias("amount"),
+                 F.lit(None).cast("int").alias("target")))).alias("f")).select("user_id", "f.*")
+    unique = (facts.groupBy("user_id", "kind", "key")
+              .agg(F.max("ts").alias("ts"), F.sum("amount").alias("amount"),
+                   F.max("target").alias("target")))
+    is_receipt = F.col("kind") == "r"
+    return (unique.groupBy("user_id")
+            .agg(F.sum(F.when(is_receipt, 1).otherwise(0)).cast("long").alias("trx_all"),
+                 *[F.sum(F.when(is_receipt, daypart_flag("ts", name)).otherwise(0))
+                   .alias(f"n_{name}") for name, _ in DAYPARTS],
+                 F.sum(F.when(F.col("kind") == "s", 1).otherwise(0)).cast("long")
+                 .alias("visited_shops"),
+                 F.coalesce(cents(F.sum("amount")), F.lit(0)).alias("amount_cents"),
+                 F.max("target").alias("buy_or_not"),
+                 F.sum(F.when(F.col("kind") == "p", 1).otherwise(0)).cast("long")
+                 .alias("purchased_skus")))
 
 
 def amount_per_trx(amount_cents: F.Column, trx: F.Column) -> F.Column:
