@@ -28,8 +28,9 @@ FEATURES = (
 TAG_LEVELS = (("f_sugar", ("no", "yes")), ("small_vol_tag", ("large", "small")))
 
 
-def product_features(profile: DataFrame) -> DataFrame:
-    """The 16 numeric model inputs per product of a product profile.
+def product_features(profile: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 16 numeric model inputs per product of a product profile, after
+    product_id and any `keep` columns.
 
     shops_num is divided by its largest value over all rows (a scalar
     subquery), shares are copied, a missing price ratio becomes 0 and the tags
@@ -40,7 +41,7 @@ def product_features(profile: DataFrame) -> DataFrame:
     onehot = [F.when(F.col(tag) == level, 1.0).otherwise(0.0).alias(f"{tag}_{level}")
               for tag, levels in TAG_LEVELS for level in levels]
     return profile.select(
-        "product_id",
+        "product_id", *keep,
         F.coalesce(F.try_divide(F.col("shops_num").cast("double"), top.cast("double")),
                    F.lit(0.0)).alias("shops_num"),
         *copied,

@@ -142,8 +142,8 @@ def product_features(spark: SparkSession, source: str,
                      scope: Scope = PRODUCT_SCOPE) -> DataFrame:
     """Writes the 16 model inputs per sold product of the target category."""
     tables = Tables(spark, source)
-    with cached(products.scoped_receipt_products(tables, scope, scope.category)) as rp:
-        profile = products.product_profile(tables, scope, rp)
+    with cached(products.scoped_receipt_products(tables, scope, scope.category)) as rp, \
+            cached(products.product_profile(tables, scope, rp)) as profile:
         return save(spark, S.product_features(profile), "product_features")
 
 
@@ -224,11 +224,10 @@ def product_segmentation(spark: SparkSession, source: str) -> DataFrame:
 def _class_points(spark: SparkSession, source: str, scope: Scope) -> DataFrame:
     """Written model inputs with medium_pid for every sold product of every class."""
     tables = Tables(spark, source)
-    with cached(products.scoped_receipt_products(tables, scope, None)) as rp:
-        profile = products.class_product_profile(tables, scope, None, rp)
-        features = S.product_features(profile).join(
-            profile.select("product_id", "medium_pid"), "product_id", "inner")
-        return save(spark, features, "class_product_features")
+    with cached(products.scoped_receipt_products(tables, scope, None)) as rp, \
+            cached(products.class_product_profile(tables, scope, None, rp)) as profile:
+        return save(spark, S.product_features(profile, keep=("medium_pid",)),
+                    "class_product_features")
 
 
 def category_separation_silhouette(spark: SparkSession, source: str,
