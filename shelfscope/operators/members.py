@@ -72,36 +72,40 @@ def receipt_rows(rp: DataFrame, category: int | None = None) -> DataFrame:
             .agg(F.sum("amount").alias("amount"), target.alias("has_target")))
 
 
-def purchase_counts(rp: DataFrame, category: int | None = None) -> DataFrame:
-    """Per buying member: receipts, receipts per daypart, shops, products,
-    spend in cents and the category label, from receipt-product rows.
-
-    One pass: every row becomes up to three (member, kind, key) facts - the
-    receipt with its time, spend and label, the shop, the product. Grouping
-    facts by (user_id, kind, key) removes repeats (map-side first, so a
-    receipt's products collapse before the shuffle); grouping those by
-    user_id counts them. The fact tables are read once, no DISTINCT aggregate
-    is needed, and a heavy member is spread over many tasks by the key.
+def purchase_facts(rp: DataFrame, category: int | None = None) -> DataFrame:
+    """Distinct (user_id, kind, key) facts of receipt-product rows: kind 'r'
+    keys a receipt (with its time, spend and category label), 's' a shop and
+    'p' a product.
+
+    Each row becomes up to three facts; grouping by (user_id, kind, key)
+    removes repeats map-side first, so a receipt's products collapse before
+    the shuffle, and a heavy member is spread over many tasks by the key.
     """
     target = (F.when(F.col("medium_pid") == category, 1).otherwise(0)
               if category is not None else F.lit(0))
-    facts = rp.select("user_id", F.explode(F.array(
-        F.struct(F.lit("r").alias("kind"), F.col("receipt_id").alias("key"),
-                 F.col("receipt_timestamp").alias("ts"), F.col("amount").alias("amount"),
-                 target.alias("target")),
-        F.struct(F.lit("s").alias("kind"), F.col("shop_id").alias("key"),
-                 F.lit(None).cast("timestamp_ntz").alias("ts"),
-                 F.lit(None).cast(rp.schema["amount"].dataType).alias("amount"),
-                 F.lit(None).cast("int").alias("target")),
-        F.struct(F.lit("p").alias("kind"), F.col("product_id").alias("key"),
-                 F.lit(None).cast("timestamp_ntz").alias("ts"),
-                 F.lit(None).cast(rp.schema["amount"].dataType).alias("amount"),
-                 F.lit(None).cast("int").alias("target")))).alias("f")).select("user_id", "f.*")
-    unique = (facts.groupBy("user_id", "kind", "key")
-              .agg(F.max("ts").alias("ts"), F.sum("amount").alias("amount"),
-                   F.max("target").alias("target")))
+    amount_type = rp.schema["amount"].dataType
+
+    def fact(kind: str, key: str, with_receipt: bool) -> F.Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), F.col(key).alias("key"),
+            (F.col("receipt_timestamp") if with_receipt
+             else F.lit(None).cast("timestamp_ntz")).alias("ts"),
+            (F.col("amount") if with_receipt else F.lit(None).cast(amount_type)).alias("amount"),
+            (target if with_receipt else F.lit(None).cast("int")).alias("target"))
+
+    facts = (rp.select("user_id", F.explode(F.array(
+        fact("r", "receipt_id", True), fact("s", "shop_id", False),
+        fact("p", "product_id", False))).alias("f")).select("user_id", "f.*"))
+    return (facts.groupBy("user_id", "kind", "key")
+            .agg(F.max("ts").alias("ts"), F.sum("amount").alias("amount"),
+                 F.max("target").alias("target")))
+
+
+def count_facts(facts: DataFrame) -> DataFrame:
+    """Per member: receipts, receipts per daypart, shops, products, spend in
+    cents and the category label, from distinct purchase facts."""
     is_receipt = F.col("kind") == "r"
-    return (unique.groupBy("user_id")
+    return (facts.groupBy("user_id")
             .agg(F.sum(F.when(is_receipt, 1).otherwise(0)).cast("long").alias("trx_all"),
                  *[F.sum(F.when(is_receipt, daypart_flag("ts", name)).otherwise(0))
                    .alias(f"n_{name}") for name, _ in DAYPARTS],
@@ -113,6 +117,12 @@ def purchase_counts(rp: DataFrame, category: int | None = None) -> DataFrame:
                  .alias("purchased_skus")))
 
 
+def purchase_counts(rp: DataFrame, category: int | None = None) -> DataFrame:
+    """Per buying member: receipts, receipts per daypart, shops, products,
+    spend in cents and the category label, in one pass over the lines."""
+    return count_facts(purchase_facts(rp, category))
+
+
 def amount_per_trx(amount_cents: F.Column, trx: F.Column) -> F.Column:
     """Spend per receipt, unrounded; 0 without receipts. Whole cents are
     divided as doubles, so the quotient is correctly rounded."""

@@ -1,14 +1,14 @@
 """The member feature table kept current one day of input at a time.
 
-Every receipt belongs to exactly one sale date, so receipt counts, daypart
-counts, spend and the category label are additive over days; shops and
-products are not, so their distinct (member, shop) and (member, product)
-pairs are kept per day and deduplicated when the table is assembled. Page
-views are additive over view dates.
-
-State is append-only under `state_dir`: each fold of a day writes its
-partials to a new `fold=<n>` folder and records (day, fold, fingerprint) in
-a batch log. A delivery whose fingerprint matches the day's last fold is a
+Each day's delivery is reduced to distinct purchase facts per member -
+receipts with their spend and label, shops, products - plus the day's page
+view count. Every receipt belongs to one sale date, so receipts never repeat
+across days; shops and products may, and are deduplicated when the table is
+assembled. Page views add up over view dates.
+
+State is append-only under `state_dir`: each fold of a day writes its facts
+to a new `facts/day=<d>/fold=<n>` folder and records (day, fold,
+fingerprint) in a batch log. A delivery whose fingerprint matches the day's last fold is a
 replay and is skipped; a delivery with rows that arrived late has a new
 fingerprint and supersedes the day's earlier fold. Because state is on
 disk and each fold is recorded last, a job that stops between folds
@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import CUSTOMER_SCOPE, Scope
-from shelfscope.operators.members import receipt_rows, unique_members
+from shelfscope.operators.members import count_facts, purchase_facts, unique_members
 from shelfscope.operators.sales import receipt_products, scoped_lines
 from shelfscope.sources.tables import Tables
 
-PARTS = ("receipts", "shops", "products", "visits")
 OUTPUT_COLUMNS = ("user_id", "uv", "pv", "trx_all", "visited_shops", "purchased_skus",
                   "amount_per_trx", "buy_or_not")
 
@@ -82,24 +81,21 @@ def _read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
         raise
 
 
-def _day_partials(day_view: Tables, scope: Scope) -> dict[str, DataFrame]:
-    lines = scoped_lines(day_view, scope)
-    per_receipt = receipt_rows(receipt_products(lines), scope.category)
-    receipts = (per_receipt.groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("trx_all"),
-                     (F.coalesce(F.sum("amount"), F.lit(0)) * 100).cast("long")
-                     .alias("amount_cents"),
-                     F.max("has_target").alias("buy_or_not")))
+def _day_facts(day_view: Tables, scope: Scope) -> DataFrame:
+    """The day's distinct purchase facts and its page views per member, as
+    one table: visits are facts of kind 'v' whose key is the view count."""
+    purchases = purchase_facts(receipt_products(scoped_lines(day_view, scope)), scope.category)
     visits = (day_view.telemetry
               .where(F.col("user_id").isNotNull()
                      & (F.col("region_id") == scope.telemetry_region)
                      & F.col("timestamp").between(F.lit(scope.start).cast("timestamp_ntz"),
                                                   F.lit(scope.end).cast("timestamp_ntz")))
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("pv")))
-    return {"receipts": receipts,
-            "shops": lines.select("user_id", "shop_id").distinct(),
-            "products": lines.select("user_id", "product_id").distinct(),
-            "visits": visits}
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("key"))
+              .select("user_id", F.lit("v").alias("kind"), "key",
+                      F.lit(None).cast("timestamp_ntz").alias("ts"),
+                      F.lit(None).cast(purchases.schema["amount"].dataType).alias("amount"),
+                      F.lit(None).cast("int").alias("target")))
+    return purchases.unionByName(visits)
 
 
 def fold_day(spark: SparkSession, tables: Tables, state_dir: str, day: date,
@@ -116,8 +112,8 @@ def fold_day(spark: SparkSession, tables: Tables, state_dir: str, day: date,
             if last["fingerprint"] == digest:
                 return False
             fold = last["fold"] + 1
-    for part, df in _day_partials(day_view, scope).items():
-        df.write.mode("errorifexists").parquet(f"{state_dir}/{part}/day={day}/fold={fold}")
+    (_day_facts(day_view, scope).write.mode("errorifexists")
+     .parquet(f"{state_dir}/facts/day={day}/fold={fold}"))
     (spark.createDataFrame([(day, fold, digest)], "day date, fold int, fingerprint string")
      .write.mode("append").parquet(f"{state_dir}/batches"))
     return True
@@ -127,30 +123,23 @@ def current_features(spark: SparkSession, tables: Tables, state_dir: str) -> Dat
     """The member table assembled from the latest fold of every day."""
     log = _read_log(spark, state_dir)
     latest = log.groupBy("day").agg(F.max("fold").alias("fold"))
-
-    def part(name: str) -> DataFrame:
-        return spark.read.parquet(f"{state_dir}/{name}").join(latest, ["day", "fold"],
-                                                              "left_semi")
-
-    receipts = (part("receipts").groupBy("user_id")
-                .agg(F.sum("trx_all").alias("trx_all"),
-                     F.sum("amount_cents").alias("amount_cents"),
-                     F.max("buy_or_not").alias("buy_or_not")))
-    shops = (part("shops").select("user_id", "shop_id").distinct()
-             .groupBy("user_id").agg(F.count(F.lit(1)).alias("visited_shops")))
-    products = (part("products").select("user_id", "product_id").distinct()
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("purchased_skus")))
-    visits = part("visits").groupBy("user_id").agg(F.sum("pv").alias("pv"))
+    facts = spark.read.parquet(f"{state_dir}/facts").join(latest, ["day", "fold"], "left_semi")
+    purchases = count_facts(
+        facts.where(F.col("kind") != "v")
+        .groupBy("user_id", "kind", "key")
+        .agg(F.max("ts").alias("ts"), F.sum("amount").alias("amount"),
+             F.max("target").alias("target")))
+    visits = (facts.where(F.col("kind") == "v").groupBy("user_id")
+              .agg(F.sum("key").alias("pv")))
     members = unique_members(tables.user_tags).select("user_id")
     zero = F.lit(0).cast("long")
     trx = F.coalesce(F.col("trx_all"), zero)
-    joined = (members.join(visits, "user_id", "left").join(receipts, "user_id", "left")
-              .join(shops, "user_id", "left").join(products, "user_id", "left"))
+    joined = members.join(visits, "user_id", "left").join(purchases, "user_id", "left")
     return joined.select(
         "user_id",
         F.when(F.col("pv").isNull(), zero).otherwise(F.lit(1).cast("long")).alias("uv"),
         F.coalesce(F.col("pv"), zero).cast("long").alias("pv"),
-        trx.cast("long").alias("trx_all"),
+        trx.alias("trx_all"),
         F.coalesce("visited_shops", zero).alias("visited_shops"),
         F.coalesce("purchased_skus", zero).alias("purchased_skus"),
         F.coalesce(F.try_divide(F.col("amount_cents").cast("double"),
