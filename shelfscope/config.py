@@ -65,6 +65,9 @@ AGE_BANDS = tuple((lo, lo + 9) for lo in range(10, 80, 10))
 FOREST_TREES = 200
 FOREST_SEED = 1234
 FOREST_MAX_DEPTH = 10
+# Memory each executor may spend on split statistics in one pass over the
+# rows; a larger budget grows more tree nodes per pass, so fewer passes.
+FOREST_MAX_MEMORY_MB = 1024
 TEST_SHARE = 0.25
 KMEANS_K = 4
 KMEANS_SEED = 0

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import (
-    CATEGORIES, FOREST_MAX_DEPTH, FOREST_SEED, FOREST_TREES, TEST_SHARE, category_column,
+    CATEGORIES, FOREST_MAX_DEPTH, FOREST_MAX_MEMORY_MB, FOREST_SEED, FOREST_TREES, TEST_SHARE,
+    category_column,
 )
 from shelfscope.operators.members import CUSTOMER_FEATURE_COLUMNS
 
@@ -51,7 +52,8 @@ def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, seed=seed,
-        maxDepth=max_depth, featureSubsetStrategy="sqrt", impurity="gini")
+        maxDepth=max_depth, featureSubsetStrategy="sqrt", impurity="gini",
+        maxMemoryInMB=FOREST_MAX_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10)
     return Pipeline(stages=[assembler, forest])
 
 
