@@ -45,6 +45,18 @@ def test_forest_finds_planted_signal_and_reloads(spark, scratch):
     assert sorted(again) == sorted(P.score(model, members).collect())
 
 
+def test_forest_settings():
+    forest = P.forest_pipeline().getStages()[-1]
+    assert forest.getNumTrees() == 200
+    assert forest.getFeatureSubsetStrategy() == "sqrt"
+    assert forest.getImpurity() == "gini"
+    # a pass over the rows may spend 1 GB on split statistics, and node ids
+    # are cached so rows are not re-routed through every tree each pass
+    assert forest.getMaxMemoryInMB() == 1024
+    assert forest.getCacheNodeIds()
+    assert forest.getCheckpointInterval() == 10
+
+
 def test_holdout_split_is_stable_and_about_a_quarter(spark):
     users = spark.range(1, 20001).withColumnRenamed("id", "user_id")
     a = P.holdout_split(users, seed=1234)
