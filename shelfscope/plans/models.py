@@ -130,12 +130,46 @@ def buyer_feature_means(spark: SparkSession, source: str,
 
 # -------------------------------------------------------------- segmentation
 
-@dataclass
 class SegmentationRun:
-    features: DataFrame        # product_id + 16 inputs (cached)
-    model: KMeansModel
-    assignment: DataFrame      # product_id, cluster (cached)
-    projection: S.Projection
+    """The cached product inputs of one data folder and parameters, with the
+    k-means fit, its assignment and the PCA projection made on first use, so
+    a job that needs only the map never fits the clustering."""
+
+    def __init__(self, features: DataFrame, k: int, seed: int):
+        self.features = features   # product_id + 16 inputs (cached)
+        self._k, self._seed = k, seed
+        self._lock = Lock()
+        self._model: KMeansModel | None = None
+        self._assignment: DataFrame | None = None
+        self._projection: S.Projection | None = None
+
+    @property
+    def model(self) -> KMeansModel:
+        with self._lock:
+            if self._model is None:
+                self._model = S.fit_kmeans(self.features, k=self._k, seed=self._seed)
+            return self._model
+
+    @property
+    def assignment(self) -> DataFrame:
+        """product_id, cluster (cached)."""
+        model = self.model
+        with self._lock:
+            if self._assignment is None:
+                self._assignment = S.assign_clusters(model, self.features).persist()
+            return self._assignment
+
+    @property
+    def projection(self) -> S.Projection:
+        with self._lock:
+            if self._projection is None:
+                self._projection = S.fit_projection(self.features)
+            return self._projection
+
+    def release(self) -> None:
+        self.features.unpersist()
+        if self._assignment is not None:
+            self._assignment.unpersist()
 
 
 def product_features(spark: SparkSession, source: str,
@@ -153,10 +187,7 @@ def segmentation_run(spark: SparkSession, source: str, scope: Scope = PRODUCT_SC
     with _LOCK:
         if key not in _SEGMENTS:
             features = product_features(spark, source, scope).persist()
-            model = S.fit_kmeans(features, k=k, seed=seed)
-            assignment = S.assign_clusters(model, features).persist()
-            _SEGMENTS[key] = SegmentationRun(features, model, assignment,
-                                             S.fit_projection(features))
+            _SEGMENTS[key] = SegmentationRun(features, k, seed)
         return _SEGMENTS[key]
 
 
@@ -250,7 +281,6 @@ def clear_fitted() -> None:
         for run in _FORESTS.values():
             run.inputs.unpersist()
         for seg in _SEGMENTS.values():
-            seg.features.unpersist()
-            seg.assignment.unpersist()
+            seg.release()
         _FORESTS.clear()
         _SEGMENTS.clear()
