@@ -101,11 +101,13 @@ def centre_distances(model: KMeansModel, assigned: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class Projection:
     """A fitted principal component map: feature means, unit components
-    (one tuple of loadings per component) and explained variance ratios."""
+    (one tuple of loadings per component), explained variance ratios and the
+    summed sample variance of the features."""
 
     means: tuple[float, ...]
     components: tuple[tuple[float, ...], ...]
     ratios: tuple[float | None, ...]
+    total_variance: float | None
 
 
 def fit_projection(features: DataFrame, k: int = PCA_COMPONENTS) -> Projection:
@@ -115,7 +117,9 @@ def fit_projection(features: DataFrame, k: int = PCA_COMPONENTS) -> Projection:
     returns its top eigenvectors and eigenvalue shares. Each component's sign
     is fixed by making its largest loading positive.
     """
-    means_row = features.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
+    stats = features.agg(*[F.avg(c).alias(c) for c in FEATURES],
+                         sum((F.variance(c) for c in FEATURES), F.lit(0.0)).alias("_total"))
+    means_row = stats.first()
     means = tuple(float(means_row[c]) for c in FEATURES)
     model = PCA(k=k, inputCol="features", outputCol="pca").fit(assemble(features))
     pc = model.pc.toArray()
@@ -126,7 +130,8 @@ def fit_projection(features: DataFrame, k: int = PCA_COMPONENTS) -> Projection:
             col = -col
         components.append(tuple(float(v) for v in col))
     ratios = tuple(None if r != r else float(r) for r in model.explainedVariance.toArray())
-    return Projection(means, tuple(components), ratios)
+    total = means_row["_total"]
+    return Projection(means, tuple(components), ratios, None if total is None else float(total))
 
 
 def project(projection: Projection, features: DataFrame) -> DataFrame:
@@ -140,11 +145,10 @@ def project(projection: Projection, features: DataFrame) -> DataFrame:
     return features.select("product_id", *coords)
 
 
-def explained_variance(spark: SparkSession, projection: Projection,
-                       features: DataFrame) -> DataFrame:
+def explained_variance(spark: SparkSession, projection: Projection) -> DataFrame:
     """(component, ratio) for the fitted components; NULL ratios when all
     points are equal (zero total variance)."""
-    total = features.agg(sum((F.variance(c) for c in FEATURES), F.lit(0.0)).alias("t")).first()[0]
+    total = projection.total_variance
     rows = [(j + 1, None if not total else r) for j, r in enumerate(projection.ratios)]
     return spark.createDataFrame(rows, "component int, ratio double")
 

@@ -231,7 +231,7 @@ def pca_projection(spark: SparkSession, source: str) -> DataFrame:
 
 def explained_variance(spark: SparkSession, source: str) -> DataFrame:
     run = segmentation_run(spark, source)
-    return S.explained_variance(spark, run.projection, run.features)
+    return S.explained_variance(spark, run.projection)
 
 
 def named_product_map(spark: SparkSession, source: str) -> DataFrame:
@@ -245,7 +245,7 @@ def product_segmentation(spark: SparkSession, source: str) -> DataFrame:
     run = segmentation_run(spark, source)
     save(spark, S.cluster_sizes(run.assignment), "cluster_sizes")
     save(spark, _cluster_silhouette(run), "product_cluster_silhouette")
-    save(spark, S.explained_variance(spark, run.projection, run.features), "explained_variance")
+    save(spark, S.explained_variance(spark, run.projection), "explained_variance")
     coords = S.project(run.projection, run.features)
     product_map = (run.assignment.join(coords, "product_id", "inner")
                    .select("product_id", "cluster", "pca_x1", "pca_x2"))
