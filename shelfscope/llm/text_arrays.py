@@ -102,10 +102,10 @@ def span_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed((sums[end] - sums[begin]) * power_table(_INVERSE, len(sums))[begin])
 
 
-def word_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of every word; words never reach across rows."""
+def word_spans(block: TextBlock, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every run without `separator` bytes; runs never reach across rows."""
     inside = np.zeros(len(block.data) + 1, dtype=bool)
-    np.logical_not(SEPARATOR[block.data], out=inside[:-1])
+    np.logical_not(separator[block.data], out=inside[:-1])
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     row_starts = block.starts[:-1]
