@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.llm.bit_maps import bit_map, in_map
 from shelfscope.llm.text_arrays import (LOWER, TextBlock, mixed, prefix_hashes, span_hashes, text_blocks, word_runs,
                                         word_spans)
 from shelfscope.plans.workspace import save
@@ -33,9 +34,6 @@ from shelfscope.plans.workspace import save
 #: Leaders per token group that every member is compared with.
 LEADERS = 3
 
-#: Bits of the map that tells which tokens or classes have a partner: 8 MB however large the corpus is.
-MAP_BITS = 1 << 26
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -116,22 +114,6 @@ def class_tokens(text: Column, similarity: Similarity) -> Column:
     return found(text)
 
 
-def bit_map(values: DataFrame, column: str) -> np.ndarray:
-    """A map of MAP_BITS bits with the bit of every value set; many values may share a bit."""
-    bit = F.pmod(F.col(column), F.lit(MAP_BITS)) + 1
-    parts = (values.groupBy(F.bitmap_bucket_number(bit).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
-    found = np.zeros(MAP_BITS // 8, dtype=np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        found[(part - 1) * 4096:part * 4096] = np.frombuffer(bits, dtype=np.uint8)
-    return found
-
-
-def in_map(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    bit = values & (MAP_BITS - 1)
-    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-
-
 def shared_only(tokens: Column, spark: SparkSession, bits: np.ndarray) -> Column:
     """The tokens of each array whose bit is set."""
     shared = spark.sparkContext.broadcast(bits)
