@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.plans.workspace import save
+
 #: A subtree is template if so many different pages of its host have it, and at least this percentage of them.
 TEMPLATE_PAGES, TEMPLATE_PERCENT = 10, 2
 
@@ -184,7 +186,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null html has an empty text. Pages without a host share no template.
     Repeated rows get a row each; other columns are ignored.
     """
-    templates = site_templates(pages).withColumnRenamed("host", "of")
+    # Read back from a table, the join can split the pages of a very large host.
+    templates = save(pages.sparkSession, site_templates(pages), "site-templates").withColumnRenamed("host", "of")
     return (pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("of"), "left")
             .select("page_id", "url", extracted(F.col("html"), F.col("templates")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

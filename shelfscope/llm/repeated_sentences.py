@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.bit_maps import bit_map, in_map
 from shelfscope.llm.text_arrays import LOWER, SEPARATOR, TextBlock, prefix_hashes, span_hashes, text_blocks, word_spans
+from shelfscope.plans.workspace import save
 
 #: Fewest sentences and words in a run, and most words in a sentence.
 RUN_SENTENCES, RUN_WORDS, SENTENCE_WORDS = 2, 20, 25
@@ -129,8 +130,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 .groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
     runs = (docs.select("doc_id", F.explode(likely_repeats(F.col("text"), spark, bit_map(repeated, "hash"))).alias("run"))
             .select("run.*", F.struct("doc_id", "run.begin").alias("place")))
-    first = (runs.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-             .where("first != last").select("hash", "first"))
+    # Read back from a table, the join can split what many copies of one text pile up on a hash.
+    first = save(spark, runs.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+                 .where("first != last").select("hash", "first"), "sentence-runs")
     later = runs.join(first, "hash").where("place != first").select("place.doc_id", "begin", "end")
     # Runs overlap; keeping each begin's farthest end leaves at most one row per sentence.
     spans = (later.groupBy("doc_id", "begin").agg(F.max("end").alias("end"))
