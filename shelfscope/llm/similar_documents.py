@@ -14,7 +14,9 @@ compared by prefix filtering under two global orders:
 
 To spare groups of thousands of near copies the comparison of all pairs, each
 class is first compared with a few leaders of its token groups. What these
-links leave apart is then compared in full.
+links leave apart is then compared in full. A few words of parity bits per
+class bound from below by how much two sets differ, so that the join itself
+drops most pairs that are not similar.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ from shelfscope.plans.workspace import save
 #: Leaders per token group that every member is compared with.
 LEADERS = 3
 
+#: 64-bit words of parity: each shingle flips one of their bits.
+PARITY_WORDS = 8
+PARITY = [f"parity{n}" for n in range(PARITY_WORDS)]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -134,12 +140,21 @@ def partnered(tokens: DataFrame) -> DataFrame:
             .where("least < most").select("token"))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on them.
+
+    The bits in which two sets differ are at most the shingles in which they do.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def candidate_sets(docs: DataFrame, similarity: Similarity, bits: np.ndarray) -> DataFrame:
-    """(class, shingles, tokens) of the classes in the map, with tokens in descending order."""
+    """(class, shingles, tokens, parity words) of the classes in the map, with tokens in descending order."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
-    kind = pa.struct([("class", pa.int64()), ("shingles", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64()))])
+    kind = pa.struct([("class", pa.int64()), *[(name, pa.list_(pa.int64())) for name in ("shingles", "tokens", "parity")]])
 
-    @F.arrow_udf("array<struct<class long, shingles array<long>, tokens array<long>>>")
+    @F.arrow_udf("array<struct<class long, shingles array<long>, tokens array<long>, parity array<long>>>")
     def found(texts: pa.Array) -> pa.Array:
         rows: list[list[dict]] = []
         for block in text_blocks(texts):
@@ -150,10 +165,12 @@ def candidate_sets(docs: DataFrame, similarity: Similarity, bits: np.ndarray) ->
                     tokens = np.concatenate([cell_tokens(shingles, scale, similarity, backwards=True)
                                              for scale in scales(len(shingles), similarity)])
                     rows[-1].append({"class": int(own[0]), "shingles": shingles.view(np.int64),
-                                     "tokens": tokens.view(np.int64)})
+                                     "tokens": tokens.view(np.int64), "parity": parity(shingles)})
         return pa.array(rows, pa.list_(kind))
 
-    return docs.select(F.explode(found(F.col("text"))).alias("found")).select("found.*")
+    return docs.select(F.explode(found(F.col("text"))).alias("found")).select(
+        "found.class", "found.shingles", "found.tokens",
+        *[F.col("found.parity")[n].alias(name) for n, name in enumerate(PARITY)])
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,23 +228,24 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 "shingle-sets")
     backwards = sets.select("class", F.explode("tokens").alias("token"))
     both = backwards.join(partnered(backwards), "token", "left_semi").select("class").distinct()
-    groups = save(spark, groups.join(both, "class", "left_semi"), "shingle-groups")
+    groups = save(spark, groups.join(sets.join(both, "class", "left_semi").select("class", *PARITY), "class"),
+                  "shingle-groups")
 
     leaders = groups.groupBy("token").agg(*[
-        F.min(F.struct(F.xxhash64("class", F.lit(n)), "class", "size")).alias(f"leader{n}") for n in range(LEADERS)])
-    led = (groups.join(leaders, "token")
-           .select("class", "size", F.explode(F.array(*[f"leader{n}" for n in range(LEADERS)])).alias("leader")))
-    roots = components(verified(_pairs(led, F.col("leader.class"), F.col("leader.size"), similarity), sets, similarity),
-                       "shingle-links")
+        F.min(F.struct(F.xxhash64("class", F.lit(n)), *_other("class", "size", *PARITY))).alias(f"leader{n}")
+        for n in range(LEADERS)])
+    led = (groups.join(leaders, "token").withColumn("leader", F.explode(F.array(*[
+        f"leader{n}" for n in range(LEADERS)]))).select("class", "size", *PARITY, "leader.*"))
+    roots = components(verified(_pairs(led, _may_be_similar(similarity)), sets, similarity), "shingle-links")
 
     placed = save(spark, with_root(groups, roots), "shingle-roots")
     main = (placed.groupBy("token", "root").agg(F.count("*").alias("n"))
             .groupBy("token").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
             .where("roots > 1").select("token", F.col("main.root").alias("main")))
-    apart = placed.join(main, "token").where("root != main").select(
-        "token", F.col("class").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
-    left = placed.join(apart, "token").where("root != other_root")
-    more = verified(_pairs(left, F.col("other"), F.col("other_size"), similarity), sets, similarity)
+    apart = placed.join(main, "token").where("root != main").select("token", *_other("class", "size", "root", *PARITY))
+    left = placed.join(apart, (placed["token"] == apart["token"]) & (F.col("root") != F.col("other_root"))
+                       & _may_be_similar(similarity)).drop("token")
+    more = verified(_pairs(left, F.lit(True)), sets, similarity)
     roots = components(more.union(roots.select(F.col("class").alias("a"), F.col("root").alias("b"))), "shingle-links")
 
     rooted = with_root(classes.groupBy("class").agg(F.min("doc_id").alias("first")), roots)
@@ -238,12 +256,23 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _pairs(rows: DataFrame, other: Column, other_size: Column, similarity: Similarity) -> DataFrame:
-    """Distinct (a, b) with a < b whose sizes allow them to be similar."""
-    size = F.col("size")
-    close = 100 * F.least(size, other_size) >= similarity.percent * F.greatest(size, other_size)
-    return rows.where(close & (F.col("class") != other)).select(
-        F.least("class", other).alias("a"), F.greatest("class", other).alias("b")).distinct()
+def _other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
+
+def _may_be_similar(similarity: Similarity) -> Column:
+    """Whether sizes and parity bits allow a class and the other one to be similar."""
+    size, other = F.col("size"), F.col("other_size")
+    differing = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY), F.lit(0))
+    return ((F.col("class") != F.col("other_class"))
+            & (100 * F.least(size, other) >= similarity.percent * F.greatest(size, other))
+            & ((100 + similarity.percent) * differing <= (100 - similarity.percent) * (size + other)))
+
+
+def _pairs(rows: DataFrame, condition: Column) -> DataFrame:
+    """Distinct (a, b) with a < b."""
+    return rows.where(condition).select(F.least("class", "other_class").alias("a"),
+                                        F.greatest("class", "other_class").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
