@@ -10,7 +10,8 @@ loses the saving.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits of a map: 8 MB.
@@ -31,3 +32,14 @@ def bit_map(values: DataFrame, column: str) -> np.ndarray:
 def in_map(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
     bit = values & (MAP_BITS - 1)
     return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
+def is_mapped(value: Column, spark: SparkSession, bits: np.ndarray) -> Column:
+    """Whether the bit of a column of longs is set."""
+    shared = spark.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def found(values: pa.Array) -> pa.Array:
+        return pa.array(in_map(values.to_numpy(zero_copy_only=False), shared.value), pa.bool_())
+
+    return found(value)

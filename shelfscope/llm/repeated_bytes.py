@@ -28,10 +28,10 @@ from shelfscope.llm.text_arrays import TextBlock, prefix_hashes, span_hashes, te
 from shelfscope.plans.workspace import save
 
 #: Length of the strings that may not repeat, and of the parts that anchor them.
-LENGTH, PART = 100, 20
+LENGTH, PART = 100, 40
 
 #: Bytes of segments that are ranked together; an anchor's segments are never parted.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 512 << 10
 
 #: The bits of a hash that give way to its place while the least is sought.
 _PLACE = np.uint64((1 << 26) - 1)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bit_maps import bit_map, in_map
+from shelfscope.llm.bit_maps import bit_map, in_map, is_mapped
 from shelfscope.llm.text_arrays import (LOWER, TextBlock, mixed, prefix_hashes, span_hashes, text_blocks, word_runs,
                                         word_spans)
 from shelfscope.plans.workspace import save
@@ -174,7 +174,11 @@ def candidate_sets(docs: DataFrame, similarity: Similarity, bits: np.ndarray) ->
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (a, b) pairs of classes whose sets are similar."""
+    """The (a, b) pairs of classes whose sets are similar; only sets of a pair are shuffled."""
+    spark = sets.sparkSession
+    pairs = save(spark, pairs, "shingle-pairs")
+    paired = bit_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
+    sets = sets.select("class", "shingles").where(is_mapped(F.col("class"), spark, paired))
     with_both = (pairs.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_set")), "b")
                  .join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_set")), "a"))
     common = F.size(F.array_intersect("a_set", "b_set"))
