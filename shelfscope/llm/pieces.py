@@ -7,13 +7,14 @@ follow any other and the highest sum of scores wins. In a BPE model a piece may
 follow another only if merging would have kept the two apart; that leaves one
 path, the one the model's own library returns.
 
-No piece holds a blank except in front, so strings between blanks are encoded
-once each and remembered.
+No piece holds a blank except in front, so a string and the blanks before it are
+encoded apart from the rest of the text, once, and remembered.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 from math import inf
 
@@ -38,6 +39,9 @@ UNKNOWN_PENALTY = 10.0
 
 _NORMAL, _BYTE, _BPE = 1, 6, 2
 
+#: A string with the blanks before it.
+_STRINGS = re.compile(f"{BLANK}+[^{BLANK}]*")
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -160,6 +164,17 @@ class Encoder:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; the library puts a blank before each text that isn't empty."""
+        odd = np.flatnonzero(pc.match_substring_regex(texts, "  |^ | $").fill_null(False)).tolist()
+        parts, at = [], 0
+        for row in odd:
+            ids = [i for string in _STRINGS.findall(BLANK + texts[row].as_py().replace(" ", BLANK))
+                   for i in self.encode(string)]
+            parts += [self._encode_single_blanks(texts[at:row]), pa.array([ids], pa.list_(pa.int32()))]
+            at = row + 1
+        return pa.concat_arrays([*parts, self._encode_single_blanks(texts[at:])])
+
+    def _encode_single_blanks(self, texts: pa.Array) -> pa.Array:
+        """Ids of texts in which every blank stands between two strings."""
         lists = pc.split_pattern(texts.fill_null(""), " ")
         coded = lists.flatten().dictionary_encode()
         strings = coded.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Bytes of text handled at once. Temporary arrays take about 60 times as much.
 #: A longer text gets a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
