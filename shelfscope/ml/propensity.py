@@ -59,14 +59,13 @@ def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
 
 def fit_forest(train: DataFrame, **params) -> PipelineModel:
     """Fit the forest. Tree building makes one pass over the training rows per
-    tree level, so the rows are spread over at least the cluster's default
-    parallelism first; a small, freshly read table may otherwise sit in one
-    partition and train on a single core."""
+    tree level, so the rows are first spread over all tasks by user_id. The
+    partitions, and with them the trees, then depend on the data and the
+    session's shuffle partitions alone."""
     labelled = train.withColumn("label", F.col("buy_or_not").cast("double"))
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if labelled.rdd.getNumPartitions() < parallelism:
-        labelled = labelled.repartition(parallelism)
-    return forest_pipeline(**params).fit(labelled)
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = labelled.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+    return forest_pipeline(**params).fit(spread)
 
 
 def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:

@@ -53,17 +53,23 @@ def assemble(df: DataFrame, features=FEATURES, out: str = "features") -> DataFra
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(df)
 
 
+class UnsettledClustering(RuntimeError):
+    """Every fit was still moving or left a cluster empty."""
+
+
 def fit_kmeans(features: DataFrame, k: int = KMEANS_K, seed: int = KMEANS_SEED,
                max_iter: int = KMEANS_MAX_ITER, attempts: int = 5) -> KMeansModel:
     """Euclidean k-means run to a settled clustering (tolerance 0: stop only
-    when no centre moves). When a fit leaves a cluster empty although there
-    are at least k distinct points, it is refitted with the next seed."""
+    when no centre moves). A fit that has not settled after `max_iter` rounds,
+    or leaves a cluster empty although there are at least k distinct points, is
+    repeated with the next seed; if none of `attempts` fits will do, this fails."""
     data = assemble(features)
     distinct_points = None
-    model = None
     for attempt in range(attempts):
         model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
                        featuresCol="features", predictionCol="cluster").fit(data)
+        if model.summary.numIter >= max_iter:
+            continue
         used = model.summary.clusterSizes
         if sum(1 for size in used if size > 0) >= k:
             return model
@@ -71,7 +77,7 @@ def fit_kmeans(features: DataFrame, k: int = KMEANS_K, seed: int = KMEANS_SEED,
             distinct_points = features.select(*FEATURES).distinct().count()
         if distinct_points < k:
             return model
-    return model
+    raise UnsettledClustering(f"no settled clustering into {k} groups in {attempts} fits of {max_iter} rounds")
 
 
 def assign_clusters(model: KMeansModel, features: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ HOUR_MICROS = 3_600_000_000
 def _rules(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
     """One row per rule from a single aggregate row of `df`."""
     row = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                 *[expr.cast("long").alias(rule) for rule, expr in rules.items()])
+                 *[F.coalesce(expr, F.lit(0)).cast("long").alias(rule) for rule, expr in rules.items()])
     return (row.unpivot(["total_rows"], list(rules), "rule", "bad_rows")
             .select(F.lit(table).alias("table_name"), "rule",
                     F.col("bad_rows").cast("long").alias("bad_rows"), "total_rows"))

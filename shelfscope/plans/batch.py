@@ -202,9 +202,9 @@ def customer_features_incremental(spark: SparkSession, source: str,
     Each day is first delivered as it stood at the end of that day, in
     reverse order, so receipts uploaded later are missing; then every day is
     delivered again complete. Days without late rows are recognised as
-    replays and skipped, days with late rows are refolded.
+    replays and skipped, days with late rows are merged.
     """
-    tables = Tables(spark, source)
+    tables = incremental.partitioned_by_day(spark, Tables(spark, source))
     state = fresh_path(spark, "member_state")
     days = incremental.window_days(scope)
     for day in reversed(days):

@@ -7,6 +7,7 @@ a quarantine table with a reason instead of dropping them silently.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,24 @@ def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def write_partitions(df: DataFrame, target: str, partition: str) -> None:
     """Write `df` partitioned by `partition`, replacing only the partitions
-    present in `df` and leaving all others in `target` untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    present in `df` and leaving all others in `target` untouched. Each
+    partition's rows are gathered first, so that it gets few files."""
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))
 
 
+def quarantine_new(rows: DataFrame, quarantine: str) -> None:
+    """Append the rows that `quarantine` doesn't hold yet, so that a rerun adds none."""
+    try:
+        known = rows.sparkSession.read.parquet(quarantine)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        rows = rows.exceptAll(known.select(*rows.columns))
+    rows.write.mode("append").parquet(quarantine)
+
+
 def clean_receipts(receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): distinct receipt rows split on a usable sale time."""
     distinct = receipts.dropDuplicates()
@@ -44,37 +58,30 @@ def ingest_receipts(spark: SparkSession, source: str, target: str, quarantine: s
     same partitions with the same rows."""
     clean, quarantined = clean_receipts(read_declared(spark, source, "receipts"))
     write_partitions(clean, target, "sale_date")
-    quarantined.write.mode("append").parquet(quarantine)
+    quarantine_new(quarantined, quarantine)
 
 
-def match_lines(items: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Every line with the sale_date of its receipt and whether the receipt exists.
+def match_lines(items: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(matched, orphans): lines with the sale_date of their receipt, and lines without a receipt.
 
     Receipts are first reduced to one row per receipt_id so repeated uploads
     do not multiply lines; repeated lines stay separate rows.
     """
     sale_dates = (receipts.dropDuplicates(["receipt_id"])
-                  .select("receipt_id", F.to_date("receipt_timestamp").alias("sale_date"),
-                          F.lit(True).alias("has_receipt")))
-    return items.join(sale_dates, "receipt_id", "left")
+                  .select("receipt_id", F.to_date("receipt_timestamp").alias("sale_date")))
+    orphans = (items.join(receipts.select("receipt_id"), "receipt_id", "left_anti")
+               .withColumn("reason", F.lit("orphan_receipt")))
+    return items.join(sale_dates, "receipt_id"), orphans
 
 
 def ingest_receipt_items(spark: SparkSession, items_source: str, receipts_source: str,
                          target: str, quarantine: str) -> None:
     """Receipt lines with their sale_date, partitioned by it; lines whose
     receipt is missing go to `quarantine` with a reason."""
-    items = read_declared(spark, items_source, "receipt_item")
-    receipts = read_declared(spark, receipts_source, "receipts")
-    matched = match_lines(items, receipts).persist()
-    try:
-        line_cols = SCHEMAS["receipt_item"].fieldNames()
-        write_partitions(matched.where(F.col("has_receipt").isNotNull())
-                         .select(*line_cols, "sale_date"), target, "sale_date")
-        (matched.where(F.col("has_receipt").isNull())
-         .select(*line_cols, F.lit("orphan_receipt").alias("reason"))
-         .write.mode("append").parquet(quarantine))
-    finally:
-        matched.unpersist()
+    matched, orphans = match_lines(read_declared(spark, items_source, "receipt_item"),
+                                   read_declared(spark, receipts_source, "receipts"))
+    write_partitions(matched, target, "sale_date")
+    quarantine_new(orphans, quarantine)
 
 
 def with_view_date(telemetry: DataFrame) -> DataFrame:

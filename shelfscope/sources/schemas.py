@@ -38,12 +38,6 @@ SCHEMAS: dict[str, StructType] = {
     "product_tags": _schema(("product_id", LongType()), ("small_vol_tag", StringType())),
 }
 
-# Tables whose size does not grow with sales volume: one row per shop or per
-# catalogue product. Only these are ever broadcast, and only after their row
-# count has been checked against this bound.
-DIMENSIONS = ("shops", "products", "product_class", "drink_tags", "product_tags")
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 class SchemaMismatch(ValueError):
     """A source does not have the declared columns and types."""

@@ -3,20 +3,10 @@
 from __future__ import annotations
 
 import os
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfscope.sources.schemas import (
-    DIMENSIONS, MAX_BROADCAST_ROWS, SCHEMAS, check_schema,
-)
-
-
-# Whether a dimension table passed the broadcast size check, per Spark
-# application and file, so repeated jobs in one session count it only once.
-_SMALL: dict[tuple[str, str], bool] = {}
-_SMALL_LOCK = Lock()
+from shelfscope.sources.schemas import SCHEMAS, check_schema
 
 
 def table_path(source: str, name: str) -> str:
@@ -34,19 +24,13 @@ def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The nine source tables of one data folder, loaded on first use.
-
-    `dim(name)` returns a dimension table with a broadcast hint, but only once
-    its row count is known to be under MAX_BROADCAST_ROWS; above that the
-    join falls back to a shuffle join.
-    """
+    """The nine source tables of one data folder, loaded on first use."""
 
     def __init__(self, spark: SparkSession, source: str | None = None,
                  frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source = source
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._small: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -60,24 +44,6 @@ class Tables:
             return self[name]
         raise AttributeError(name)
 
-    def is_small(self, name: str) -> bool:
-        """True when `name` is a dimension table with at most MAX_BROADCAST_ROWS rows."""
-        if name not in DIMENSIONS:
-            return False
-        if name not in self._small:
-            key = (self.spark.sparkContext.applicationId,
-                   table_path(self.source, name) if self.source else f"frame:{id(self[name])}")
-            with _SMALL_LOCK:
-                if key not in _SMALL:
-                    # A row count of a Parquet dimension reads only file footers.
-                    _SMALL[key] = self[name].count() <= MAX_BROADCAST_ROWS
-                self._small[name] = _SMALL[key]
-        return self._small[name]
-
     def dim(self, name: str, derive=None) -> DataFrame:
-        """Dimension table `name`, optionally reshaped by `derive`, marked for
-        broadcast when its checked size allows; otherwise left to a shuffle join."""
-        df = self[name]
-        if derive is not None:
-            df = derive(df)
-        return F.broadcast(df) if self.is_small(name) else df
+        """Table `name`, optionally reshaped by `derive`; Spark broadcasts it where its size allows."""
+        return derive(self[name]) if derive is not None else self[name]

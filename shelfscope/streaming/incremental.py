@@ -1,22 +1,20 @@
 """The member feature table kept current one day of input at a time.
 
-Each day's delivery is reduced to distinct purchase facts per member -
-receipts with their spend and label, shops, products - plus the day's page
-view count. Every receipt belongs to one sale date, so receipts never repeat
-across days; shops and products may, and are deduplicated when the table is
-assembled. Page views add up over view dates.
-
-State is append-only under `state_dir`: each fold of a day writes its facts
-to a new `facts/day=<d>/fold=<n>` folder and records (day, fold,
-fingerprint) in a batch log. A delivery whose fingerprint matches the day's last fold is a
-replay and is skipped; a delivery with rows that arrived late has a new
-fingerprint and supersedes the day's earlier fold. Because state is on
-disk and each fold is recorded last, a job that stops between folds
-resumes by simply folding the next day.
+Each delivery is reduced to facts that can be merged: the receipts, shops and
+products of a member, and each page view with the number of its copies. A
+delivery may hold a whole day or only rows that arrived late; merging takes
+every fact once, however often it was delivered.
+
+State is append-only under `state_dir`. A fold writes its facts to a new
+folder and then records that folder, the day and a fingerprint of the delivery
+in a log. Only recorded folders count, so a job that stops in between resumes
+by folding the day again, and a delivery whose fingerprint is recorded for the
+day is a replay and is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +23,8 @@ from pyspark.sql import functions as F
 from shelfscope.config import CUSTOMER_SCOPE, Scope
 from shelfscope.operators.members import count_facts, purchase_facts, unique_members
 from shelfscope.operators.sales import receipt_products, scoped_lines
+from shelfscope.plans.workspace import fresh_path
+from shelfscope.sources.ingest import clean_receipts, match_lines, with_view_date, write_partitions
 from shelfscope.sources.tables import Tables
 
 OUTPUT_COLUMNS = ("user_id", "uv", "pv", "trx_all", "visited_shops", "purchased_skus",
@@ -37,22 +37,42 @@ def window_days(scope: Scope) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def day_tables(tables: Tables, day: date, arrived_by: str | None) -> Tables:
+def partitioned_by_day(spark: SparkSession, tables: Tables) -> Tables:
+    """The tables with receipts, lines and views written by day, so that a fold reads its day alone."""
+    receipts, views = fresh_path(spark, "receipts_by_day"), fresh_path(spark, "views_by_day")
+    lines = fresh_path(spark, "lines_by_day")
+    write_partitions(clean_receipts(tables.receipts)[0], receipts, "sale_date")
+    write_partitions(match_lines(tables.receipt_item, tables.receipts)[0], lines, "sale_date")
+    write_partitions(with_view_date(tables.telemetry), views, "view_date")
+    frames = {name: tables[name] for name in ("user_tags", "shops", "product_class")}
+    return Tables(spark, frames=frames | {"receipts": spark.read.parquet(receipts),
+                                          "receipt_item": spark.read.parquet(lines),
+                                          "telemetry": spark.read.parquet(views)})
+
+
+def _of_day(df: DataFrame, day: date, partition: str, time: str) -> DataFrame:
+    date_of = F.col(partition) if partition in df.columns else F.to_date(time)
+    return df.where(date_of == F.lit(day)).drop(partition)
+
+
+def day_tables(tables: Tables, day: date, arrived_by: str | None = None,
+               arrived_after: str | None = None) -> Tables:
     """The source tables restricted to one sale/view date and, optionally,
-    to rows that had arrived by `arrived_by`."""
-    receipts = tables.receipts.where(F.to_date("receipt_timestamp") == F.lit(day))
-    views = tables.telemetry.where(F.to_date("timestamp") == F.lit(day))
+    to rows that arrived by or after a time."""
+    receipts = _of_day(tables.receipts, day, "sale_date", "receipt_timestamp")
+    views = _of_day(tables.telemetry, day, "view_date", "timestamp")
     if arrived_by is not None:
         cutoff = F.lit(arrived_by).cast("timestamp_ntz")
-        receipts = receipts.where(F.col("uploaded_at") <= cutoff)
-        views = views.where(F.col("received_at") <= cutoff)
-    items = tables.receipt_item.join(receipts.select("receipt_id").distinct(), "receipt_id",
-                                     "left_semi")
+        receipts, views = receipts.where(F.col("uploaded_at") <= cutoff), views.where(F.col("received_at") <= cutoff)
+    if arrived_after is not None:
+        cutoff = F.lit(arrived_after).cast("timestamp_ntz")
+        receipts, views = receipts.where(F.col("uploaded_at") > cutoff), views.where(F.col("received_at") > cutoff)
+    lines = tables.receipt_item
+    if "sale_date" in lines.columns:
+        lines = lines.where(F.col("sale_date") == F.lit(day)).drop("sale_date")
+    lines = lines.join(receipts.select("receipt_id").distinct(), "receipt_id", "left_semi")
     frames = {name: tables[name] for name in ("user_tags", "shops", "product_class")}
-    frames.update(receipts=receipts, telemetry=views, receipt_item=items)
-    day_view = Tables(tables.spark, frames=frames)
-    day_view._small = tables._small
-    return day_view
+    return Tables(tables.spark, frames=frames | {"receipts": receipts, "telemetry": views, "receipt_item": lines})
 
 
 def _fingerprint(df: DataFrame) -> F.Column:
@@ -82,55 +102,55 @@ def _read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def _day_facts(day_view: Tables, scope: Scope) -> DataFrame:
-    """The day's distinct purchase facts and its page views per member, as
-    one table: visits are facts of kind 'v' whose key is the view count."""
+    """The delivery's purchase facts and page views per member, as one table.
+
+    A view is a fact of kind 'v': `ts` is when the page was viewed, `key` when
+    the server got it, `n` how many equal views there are.
+    """
     purchases = purchase_facts(receipt_products(scoped_lines(day_view, scope)), scope.category)
-    visits = (day_view.telemetry
-              .where(F.col("user_id").isNotNull()
-                     & (F.col("region_id") == scope.telemetry_region)
-                     & F.col("timestamp").between(F.lit(scope.start).cast("timestamp_ntz"),
-                                                  F.lit(scope.end).cast("timestamp_ntz")))
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("key"))
-              .select("user_id", F.lit("v").alias("kind"), "key",
-                      F.lit(None).cast("timestamp_ntz").alias("ts"),
-                      F.lit(None).cast(purchases.schema["amount"].dataType).alias("amount"),
-                      F.lit(None).cast("int").alias("target")))
-    return purchases.unionByName(visits)
+    views = (day_view.telemetry
+             .where(F.col("user_id").isNotNull()
+                    & (F.col("region_id") == scope.telemetry_region)
+                    & F.col("timestamp").between(F.lit(scope.start).cast("timestamp_ntz"),
+                                                 F.lit(scope.end).cast("timestamp_ntz")))
+             .groupBy("user_id", F.lit("v").alias("kind"),
+                      F.unix_micros(F.col("received_at").cast("timestamp")).alias("key"), F.col("timestamp").alias("ts"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    return purchases.withColumn("n", F.lit(1).cast("long")).unionByName(views, allowMissingColumns=True)
+
+
+def fold(spark: SparkSession, delivery: Tables, state_dir: str, day: date,
+         scope: Scope = CUSTOMER_SCOPE) -> bool:
+    """Merge a delivery of one day into the state; False when it is a replay."""
+    digest = fingerprint(delivery)
+    log = _read_log(spark, state_dir)
+    if log is not None and log.where((F.col("day") == F.lit(day)) & (F.col("fingerprint") == digest)).count():
+        return False
+    number, folder = 0 if log is None else log.count(), uuid.uuid4().hex
+    _day_facts(delivery, scope).write.parquet(f"{state_dir}/facts/fold={folder}")
+    (spark.createDataFrame([(day, number, folder, digest)], "day date, number long, fold string, fingerprint string")
+     .write.mode("append").parquet(f"{state_dir}/batches"))
+    return True
 
 
 def fold_day(spark: SparkSession, tables: Tables, state_dir: str, day: date,
              scope: Scope = CUSTOMER_SCOPE, arrived_by: str | None = None) -> bool:
-    """Fold one day's delivery into the state; False when it is a replay."""
-    day_view = day_tables(tables, day, arrived_by)
-    digest = fingerprint(day_view)
-    log = _read_log(spark, state_dir)
-    fold = 1
-    if log is not None:
-        mine = log.where(F.col("day") == F.lit(day))
-        last = mine.orderBy(F.desc("fold")).select("fold", "fingerprint").first()
-        if last is not None:
-            if last["fingerprint"] == digest:
-                return False
-            fold = last["fold"] + 1
-    (_day_facts(day_view, scope).write.mode("errorifexists")
-     .parquet(f"{state_dir}/facts/day={day}/fold={fold}"))
-    (spark.createDataFrame([(day, fold, digest)], "day date, fold int, fingerprint string")
-     .write.mode("append").parquet(f"{state_dir}/batches"))
-    return True
+    """Fold all rows of one day, or those that had arrived by a time."""
+    return fold(spark, day_tables(tables, day, arrived_by), state_dir, day, scope)
 
 
 def current_features(spark: SparkSession, tables: Tables, state_dir: str) -> DataFrame:
-    """The member table assembled from the latest fold of every day."""
-    log = _read_log(spark, state_dir)
-    latest = log.groupBy("day").agg(F.max("fold").alias("fold"))
-    facts = spark.read.parquet(f"{state_dir}/facts").join(latest, ["day", "fold"], "left_semi")
-    purchases = count_facts(
-        facts.where(F.col("kind") != "v")
-        .groupBy("user_id", "kind", "key")
-        .agg(F.max("ts").alias("ts"), F.sum("amount").alias("amount"),
-             F.max("target").alias("target")))
-    visits = (facts.where(F.col("kind") == "v").groupBy("user_id")
-              .agg(F.sum("key").alias("pv")))
+    """The member table assembled from all recorded folds.
+
+    Of a receipt that several deliveries hold, the latest one's amount counts.
+    """
+    log = _read_log(spark, state_dir).select("fold", "number")
+    facts = (spark.read.parquet(f"{state_dir}/facts").join(log, "fold")
+             .groupBy("user_id", "kind", "key", F.when(F.col("kind") == "v", F.col("ts")).alias("viewed"))
+             .agg(F.max(F.struct("number", "ts", "amount", "target")).alias("latest"), F.max("n").alias("n"))
+             .select("user_id", "kind", "key", "latest.*", "n"))
+    purchases = count_facts(facts.where(F.col("kind") != "v"))
+    visits = facts.where(F.col("kind") == "v").groupBy("user_id").agg(F.sum("n").alias("pv"))
     members = unique_members(tables.user_tags).select("user_id")
     zero = F.lit(0).cast("long")
     trx = F.coalesce(F.col("trx_all"), zero)

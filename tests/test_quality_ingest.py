@@ -35,7 +35,7 @@ def test_receipt_ingest_quarantine_law(spark, sf001, scratch):
     assert spark.read.parquet(quarantine).where("reason = 'null_sale_time'").count() == \
         raw.distinct().where("receipt_timestamp IS NULL").count()
     # a rerun rewrites only the partitions it rebuilds and leaves the same rows
-    ingest.ingest_receipts(spark, source, target, f"{scratch}/q2")
+    ingest.ingest_receipts(spark, source, target, quarantine)
     assert spark.read.parquet(target).count() + spark.read.parquet(quarantine).count() == \
         raw.distinct().count()
 
@@ -44,6 +44,8 @@ def test_line_ingest_law(spark, sf001, scratch):
     target, quarantine = f"{scratch}/t", f"{scratch}/q"
     ingest.ingest_receipt_items(spark, os.path.join(sf001, "receipt_item.parquet"),
                                 os.path.join(sf001, "receipts.parquet"), target, quarantine)
+    ingest.ingest_receipt_items(spark, os.path.join(sf001, "receipt_item.parquet"),
+                                os.path.join(sf001, "receipts.parquet"), target, quarantine)  # a rerun changes nothing
     total = spark.read.parquet(os.path.join(sf001, "receipt_item.parquet")).count()
     kept = spark.read.parquet(target).count()
     quarantined = spark.read.parquet(quarantine)

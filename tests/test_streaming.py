@@ -100,3 +100,23 @@ def test_incremental_features_equal_batch_with_replays_and_late_rows(spark, scra
     got = incremental.current_features(spark, tables, state)
     want = members.customer_features(tables, CUSTOMER_SCOPE).select(*got.columns)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_deliveries_merge_in_any_order_and_after_a_stop(spark, scratch, sf001):
+    tables, state = Tables(spark, sf001), f"{scratch}/state"
+    day = incremental.window_days(CUSTOMER_SCOPE)[2]
+    evening = f"{day} 18:00:00"
+    early, late = (incremental.day_tables(tables, day, **when)
+                   for when in ({"arrived_by": evening}, {"arrived_after": evening}))
+    assert incremental.fold(spark, late, state, day)  # holds nothing but the late rows
+    # A stop after the facts were written leaves a folder that the log doesn't name.
+    incremental._day_facts(early, CUSTOMER_SCOPE).write.parquet(f"{state}/facts/fold=stopped")
+    assert incremental.fold(spark, early, state, day)
+    merged = sorted(incremental.current_features(spark, tables, state).collect())
+    assert incremental.fold_day(spark, tables, state, day)
+    assert not incremental.fold(spark, early, state, day)  # an older delivery again
+    assert sorted(incremental.current_features(spark, tables, state).collect()) == merged
+    whole = f"{scratch}/whole"
+    incremental.fold_day(spark, tables, whole, day)
+    assert sorted(incremental.current_features(spark, tables, whole).collect()) == merged
+    assert sum(r.pv for r in merged) > 0 and sum(r.trx_all for r in merged) > 0
