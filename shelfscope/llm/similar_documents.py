@@ -21,6 +21,7 @@ drops most pairs that are not similar.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bit_maps import bit_map, in_map, is_mapped
+from shelfscope.llm.bit_maps import bit_map, in_map
 from shelfscope.llm.text_arrays import (LOWER, TextBlock, mixed, prefix_hashes, span_hashes, text_blocks, word_runs,
                                         word_spans)
 from shelfscope.plans.workspace import save
@@ -149,36 +150,44 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def candidate_sets(docs: DataFrame, similarity: Similarity, bits: np.ndarray) -> DataFrame:
-    """(class, shingles, tokens, parity words) of the classes in the map, with tokens in descending order."""
+def chosen_classes(docs: DataFrame, similarity: Similarity, bits: np.ndarray,
+                   values: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(class, values) of each class in the map, with what `values` makes of its shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
-    kind = pa.struct([("class", pa.int64()), *[(name, pa.list_(pa.int64())) for name in ("shingles", "tokens", "parity")]])
+    kind = pa.struct([("class", pa.int64()), ("values", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("array<struct<class long, shingles array<long>, tokens array<long>, parity array<long>>>")
+    @F.arrow_udf("array<struct<class long, values array<long>>>")
     def found(texts: pa.Array) -> pa.Array:
         rows: list[list[dict]] = []
         for block in text_blocks(texts):
             for shingles in shingle_sets(block, similarity.words):
                 own = mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)
-                rows.append([])
-                if len(shingles) and in_map(own, shared.value)[0]:
-                    tokens = np.concatenate([cell_tokens(shingles, scale, similarity, backwards=True)
-                                             for scale in scales(len(shingles), similarity)])
-                    rows[-1].append({"class": int(own[0]), "shingles": shingles.view(np.int64),
-                                     "tokens": tokens.view(np.int64), "parity": parity(shingles)})
+                chosen = len(shingles) and in_map(own, shared.value)[0]
+                rows.append([{"class": int(own[0]), "values": values(shingles).view(np.int64)}] if chosen else [])
         return pa.array(rows, pa.list_(kind))
 
-    return docs.select(F.explode(found(F.col("text"))).alias("found")).select(
-        "found.class", "found.shingles", "found.tokens",
-        *[F.col("found.parity")[n].alias(name) for n, name in enumerate(PARITY)])
+    return (docs.select(F.explode(found(F.col("text"))).alias("found")).select("found.*")
+            .dropDuplicates(["class"]))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (a, b) pairs of classes whose sets are similar; only sets of a pair are shuffled."""
-    spark = sets.sparkSession
+def backward_tokens(docs: DataFrame, similarity: Similarity, bits: np.ndarray) -> DataFrame:
+    """(class, tokens, parity words) of the classes in the map, with tokens in descending order."""
+    def both(shingles: np.ndarray) -> np.ndarray:
+        return np.concatenate([parity(shingles).view(np.uint64), *[
+            cell_tokens(shingles, scale, similarity, backwards=True) for scale in scales(len(shingles), similarity)]])
+
+    return chosen_classes(docs, similarity, bits, both).select(
+        "class", F.slice("values", PARITY_WORDS + 1, F.size("values")).alias("tokens"),
+        *[F.col("values")[n].alias(name) for n, name in enumerate(PARITY)])
+
+
+def verified(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The (a, b) pairs of classes whose sets are similar; only sets of a pair are read from the texts."""
+    spark = docs.sparkSession
     pairs = save(spark, pairs, "shingle-pairs")
     paired = bit_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
-    sets = sets.select("class", "shingles").where(is_mapped(F.col("class"), spark, paired))
+    sets = save(spark, chosen_classes(docs, similarity, paired, lambda shingles: shingles)
+                .withColumnRenamed("values", "shingles"), "shingle-sets")
     with_both = (pairs.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_set")), "b")
                  .join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_set")), "a"))
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -228,11 +237,10 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = classes.select("class", "size", F.explode(shared_only(
         F.col("tokens"), spark, bit_map(partnered(tokens), "token"))).alias("token")).distinct()
     groups = save(spark, groups.join(partnered(groups), "token", "left_semi"), "shingle-tokens")
-    sets = save(spark, candidate_sets(docs, similarity, bit_map(groups, "class")).dropDuplicates(["class"]),
-                "shingle-sets")
-    backwards = sets.select("class", F.explode("tokens").alias("token"))
+    found = save(spark, backward_tokens(docs, similarity, bit_map(groups, "class")), "shingle-backwards")
+    backwards = found.select("class", F.explode("tokens").alias("token"))
     both = backwards.join(partnered(backwards), "token", "left_semi").select("class").distinct()
-    groups = save(spark, groups.join(sets.join(both, "class", "left_semi").select("class", *PARITY), "class"),
+    groups = save(spark, groups.join(found.join(both, "class", "left_semi").select("class", *PARITY), "class"),
                   "shingle-groups")
 
     leaders = groups.groupBy("token").agg(*[
@@ -240,7 +248,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         for n in range(LEADERS)])
     led = (groups.join(leaders, "token").withColumn("leader", F.explode(F.array(*[
         f"leader{n}" for n in range(LEADERS)]))).select("class", "size", *PARITY, "leader.*"))
-    roots = components(verified(_pairs(led, _may_be_similar(similarity)), sets, similarity), "shingle-links")
+    roots = components(verified(_pairs(led, _may_be_similar(similarity)), docs, similarity), "shingle-links")
 
     placed = save(spark, with_root(groups, roots), "shingle-roots")
     main = (placed.groupBy("token", "root").agg(F.count("*").alias("n"))
@@ -249,7 +257,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     apart = placed.join(main, "token").where("root != main").select("token", *_other("class", "size", "root", *PARITY))
     left = placed.join(apart, (placed["token"] == apart["token"]) & (F.col("root") != F.col("other_root"))
                        & _may_be_similar(similarity)).drop("token")
-    more = verified(_pairs(left, F.lit(True)), sets, similarity)
+    more = verified(_pairs(left, F.lit(True)), docs, similarity)
     roots = components(more.union(roots.select(F.col("class").alias("a"), F.col("root").alias("b"))), "shingle-links")
 
     rooted = with_root(classes.groupBy("class").agg(F.min("doc_id").alias("first")), roots)
