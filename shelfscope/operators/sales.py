@@ -1,10 +1,10 @@
 """The in-scope sales lines that every member and product feature reads.
 
 Plan shape: receipts are filtered on sale time and buyer (pushed into the
-Parquet scan), joined to the broadcast shop table, reduced to one row per
+Parquet scan), joined to the shop table, reduced to one row per
 receipt_id (one shuffle on receipt_id), then joined to the receipt lines on
 receipt_id (the receipt side keeps its partitioning, so only the lines are
-shuffled) and to the broadcast product classes. Aggregations that group by
+shuffled) and to the product classes. Aggregations that group by
 receipt_id plus receipt attributes therefore run without another shuffle.
 """
 
