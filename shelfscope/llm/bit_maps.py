@@ -10,7 +10,8 @@ loses the saving.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits of a map: 8 MB.
@@ -31,3 +32,15 @@ def bit_map(values: DataFrame, column: str) -> np.ndarray:
 def in_map(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
     bit = values & (MAP_BITS - 1)
     return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
+def maybe_in_map(values: Column, spark: SparkSession, bits: np.ndarray) -> Column:
+    """Whether a whole number's bit is set; false for nulls."""
+    shared = spark.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def found(numbers: pa.Array) -> pa.Array:
+        held = in_map(numbers.fill_null(0).to_numpy(zero_copy_only=False), shared.value)
+        return pa.array(held & numbers.is_valid().to_numpy(zero_copy_only=False))
+
+    return found(values.cast("long"))

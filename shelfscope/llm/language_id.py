@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.text_arrays import LOWER, TextBlock, text_blocks
+from shelfscope.llm.text_arrays import LOWER, TextBlock, small_batches, text_blocks
 
 #: Labelled texts per language that training expects to read, and most languages it tells apart.
 TEXTS_PER_LANGUAGE, MAX_LANGUAGES = 800, 500
@@ -111,6 +111,7 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     Every sixth of them sets the temperature instead of the embeddings.
     Without labelled rows the model knows no language.
     """
+    small_batches(labelled.sparkSession)
     labelled = labelled.select("doc_id", "text", "lang").dropna()
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n"))
              .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}

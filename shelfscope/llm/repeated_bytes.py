@@ -3,7 +3,7 @@
 All 100-byte strings of the corpus are compared exactly, but only those that
 can match meet in one task:
 
-1. Every 100-byte string has an anchor, the least hash of its 20-byte parts.
+1. Every 100-byte string has an anchor, the least hash of its 40-byte parts.
    Equal strings have equal anchors. Neighbouring strings mostly share theirs
    and form a segment; segments whose anchor occurs once are done.
 2. Of segments with equal bytes the first stands for all; every byte of the
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.bit_maps import bit_map, in_map
-from shelfscope.llm.text_arrays import TextBlock, prefix_hashes, span_hashes, text_blocks
+from shelfscope.llm.text_arrays import TextBlock, prefix_hashes, small_batches, span_hashes, text_blocks
 from shelfscope.plans.workspace import save
 
 #: Length of the strings that may not repeat, and of the parts that anchor them.
@@ -178,6 +178,7 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, begin, end) of spans whose every 100-byte string also starts earlier; spans may overlap."""
     spark = docs.sparkSession
+    small_batches(spark)
     anchors = docs.select(F.explode(anchor_counts(F.col("text"))).alias("anchor"))
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     bits = bit_map(repeated, "anchor")

@@ -29,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bit_maps import bit_map, in_map
-from shelfscope.llm.text_arrays import (LOWER, TextBlock, mixed, prefix_hashes, span_hashes, text_blocks, word_runs,
-                                        word_spans)
+from shelfscope.llm.bit_maps import bit_map, in_map, maybe_in_map
+from shelfscope.llm.text_arrays import (LOWER, TextBlock, mixed, prefix_hashes, small_batches, span_hashes,
+                                        text_blocks, word_runs, word_spans)
 from shelfscope.plans.workspace import save
 
 #: Leaders per token group that every member is compared with.
@@ -99,8 +99,12 @@ def scales(size: int, similarity: Similarity) -> range:
     return range(size.bit_length() - 1, int(size * 100 // similarity.percent).bit_length())
 
 
-def class_tokens(text: Column, similarity: Similarity) -> Column:
-    """(class, size, tokens) of each text: a hash of its set, the set's size, the tokens in ascending order."""
+def class_tokens(text: Column, spark: SparkSession, similarity: Similarity, bits: np.ndarray | None = None) -> Column:
+    """(class, size, tokens) of each text: a hash of its set, the set's size, the tokens in ascending order.
+
+    With a map, only the tokens whose bit is set.
+    """
+    shared = spark.sparkContext.broadcast(bits)
     kind = pa.struct([("class", pa.int64()), ("size", pa.int64()), ("tokens", pa.list_(pa.int64()))])
 
     @F.arrow_udf("struct<class long, size long, tokens array<long>>")
@@ -110,8 +114,9 @@ def class_tokens(text: Column, similarity: Similarity) -> Column:
             for shingles in shingle_sets(block, similarity.words):
                 classes.append(mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0])
                 sizes.append(len(shingles))
-                tokens.append(np.concatenate([cell_tokens(shingles, scale, similarity) for scale in
-                                              scales(len(shingles), similarity)]) if len(shingles) else shingles)
+                own = np.concatenate([shingles[:0], *[cell_tokens(shingles, scale, similarity) for scale in
+                                                      scales(len(shingles), similarity) if len(shingles)]])
+                tokens.append(own if shared.value is None else own[in_map(own.view(np.int64), shared.value)])
         ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
         flat = np.concatenate([*tokens, np.zeros(0, dtype=np.uint64)]).view(np.int64)
         return pa.StructArray.from_arrays([
@@ -121,20 +126,6 @@ def class_tokens(text: Column, similarity: Similarity) -> Column:
     return found(text)
 
 
-def shared_only(tokens: Column, spark: SparkSession, bits: np.ndarray) -> Column:
-    """The tokens of each array whose bit is set."""
-    shared = spark.sparkContext.broadcast(bits)
-
-    @F.arrow_udf("array<long>")
-    def kept(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        keep = in_map(flat, shared.value)
-        ends = np.r_[0, np.cumsum(keep)][np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]]
-        return pa.ListArray.from_arrays(ends.astype(np.int32), flat[keep])
-
-    return kept(tokens)
-
-
 def partnered(tokens: DataFrame) -> DataFrame:
     """The tokens that at least two classes have."""
     return (tokens.groupBy("token").agg(F.min("class").alias("least"), F.max("class").alias("most"))
@@ -231,11 +222,13 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     no partner. Repeated rows get a row each.
     """
     spark = docs.sparkSession
-    found = docs.select("doc_id", class_tokens(F.col("text"), similarity).alias("found"))
+    small_batches(spark)
+    tokens = (docs.select(class_tokens(F.col("text"), spark, similarity).alias("found"))
+              .select("found.class", F.explode("found.tokens").alias("token")))
+    found = docs.select("doc_id", class_tokens(F.col("text"), spark, similarity,
+                                               bit_map(partnered(tokens), "token")).alias("found"))
     classes = save(spark, found.select("doc_id", "found.*"), "shingle-classes")
-    tokens = classes.select("class", F.explode("tokens").alias("token"))
-    groups = classes.select("class", "size", F.explode(shared_only(
-        F.col("tokens"), spark, bit_map(partnered(tokens), "token"))).alias("token")).distinct()
+    groups = classes.select("class", "size", F.explode("tokens").alias("token")).distinct()
     groups = save(spark, groups.join(partnered(groups), "token", "left_semi"), "shingle-tokens")
     found = save(spark, backward_tokens(docs, similarity, bit_map(groups, "class")), "shingle-backwards")
     backwards = found.select("class", F.explode("tokens").alias("token"))
@@ -297,6 +290,9 @@ def keep_first_of_groups(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows with a null doc_id stay; a document without words stays; all columns stay as they are.
     """
+    spark = docs.sparkSession
     groups = similar_groups(docs.where("doc_id IS NOT NULL"), similarity)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(*docs.columns)
+    later = save(spark, groups.where("component_id < doc_id").select("doc_id").distinct(), "shingle-later")
+    # Only rows that the map can't clear are shuffled with their texts.
+    unsure = maybe_in_map(F.col("doc_id"), spark, bit_map(later, "doc_id"))
+    return docs.where(~unsure).union(docs.where(unsure).join(later, "doc_id", "left_anti").select(*docs.columns))

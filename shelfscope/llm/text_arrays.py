@@ -13,11 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once. Temporary arrays take about 60 times as much.
 #: A longer text gets a block of its own.
 BLOCK_BYTES = 1 << 18
 
+#: Rows that a Python worker gets at once, unless the session sets another number.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * 2 + 1
@@ -54,6 +59,12 @@ class TextBlock:
         return np.searchsorted(self.starts, positions, side="right") - 1
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in smaller batches than Spark's default of 10,000 rows, which suits numbers."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a string column into blocks of about `block_bytes` of text each."""
     column = column.cast(pa.large_string()).fill_null("")
