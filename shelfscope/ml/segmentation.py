@@ -126,7 +126,11 @@ def fit_projection(features: DataFrame, k: int = PCA_COMPONENTS) -> Projection:
     stats = features.agg(*[F.avg(c).alias(c) for c in FEATURES],
                          sum((F.variance(c) for c in FEATURES), F.lit(0.0)).alias("_total"))
     means_row = stats.first()
-    means = tuple(float(means_row[c]) for c in FEATURES)
+    means = tuple(float(means_row[c] or 0) for c in FEATURES)
+    if not means_row["_total"]:
+        # No spread, so no direction explains any: every point maps to the origin.
+        axes = tuple(tuple(float(i == j) for i in range(len(FEATURES))) for j in range(k))
+        return Projection(means, axes, (None,) * k, means_row["_total"])
     model = PCA(k=k, inputCol="features", outputCol="pca").fit(assemble(features))
     pc = model.pc.toArray()
     components = []

@@ -2,8 +2,7 @@
 
 Distinct counts use mergeable HyperLogLog sketches, which Spark builds
 map-side and merges after the shuffle, so no (key, value) pair set is ever
-shuffled. The sketch keeps exact values while a group is small, so small
-groups come out exact. Quantiles use percentile_approx, whose rank error is
+shuffled. Quantiles use percentile_approx, whose rank error is
 1/accuracy of the group size.
 """
 
@@ -14,20 +13,29 @@ from pyspark.sql import functions as F
 
 from shelfscope.config import Scope
 from shelfscope.functions.expressions import in_window, line_amount
+from shelfscope.operators.baskets import receipt_baskets
 from shelfscope.sources.tables import Tables
 
-# log2 of the HLL register count: about 0.8% relative standard error, exact
-# for groups of up to a few hundred values.
+# log2 of the HLL register count: about 0.8% relative standard error.
 HLL_LG_K = 14
 
+# Products with up to this many buyers are counted exactly; sketches that say
+# a little more may belong to such a product, so they are counted as well.
+EXACT_BUYERS, EXACT_MARGIN = 100, 1.2
+
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def approx_product_buyers(lines: DataFrame) -> DataFrame:
-    """Estimated distinct member buyers per product."""
-    return lines.groupBy("product_id").agg(approx_distinct("user_id").alias("buyers_estimate"))
+    """Estimated distinct member buyers per product; exact for up to EXACT_BUYERS."""
+    estimates = lines.groupBy("product_id").agg(approx_distinct("user_id").alias("estimate"))
+    small = estimates.where(F.col("estimate") <= EXACT_BUYERS * EXACT_MARGIN).select("product_id")
+    exact = (lines.select("product_id", "user_id").join(small, "product_id", "left_semi").distinct()
+             .groupBy("product_id").agg(F.count("user_id").cast("double").alias("exact")))
+    return (estimates.join(exact, "product_id", "left")
+            .select("product_id", F.coalesce("exact", "estimate").alias("buyers_estimate")))
 
 
 def approx_shop_reach(receipts: DataFrame, scope: Scope) -> DataFrame:
@@ -68,12 +76,14 @@ def approx_basket_quantiles(values: DataFrame, accuracy: int = 100_000) -> DataF
 def frequent_products(lines: DataFrame, support: float = 0.01) -> DataFrame:
     """Products on at least `support` of the distinct receipts of `lines`.
 
-    Counts are exact: (product, receipt) pairs are deduplicated map-side and
-    counted after one shuffle, and the receipt total is a scalar subquery, so
-    the reported set and counts carry no estimation error.
+    One pass: the lines arrive partitioned by receipt, each receipt becomes its
+    set of products and an empty product that counts the receipts themselves,
+    and tasks add up their counts before the only shuffle, which carries one
+    number per product and task. The counts have no error.
     """
-    pairs = lines.select("product_id", "receipt_id").distinct()
-    total = lines.select(F.count_distinct("receipt_id")).scalar()
-    counts = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("receipts"))
-    return (counts.where(F.col("receipts") >= total * support)
+    counts = (receipt_baskets(lines)
+              .select(F.explode(F.array_append("products", F.lit(None).cast("bigint"))).alias("product_id"))
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias("receipts")))
+    total = counts.where("product_id IS NULL").select("receipts").scalar()
+    return (counts.where(F.col("product_id").isNotNull() & (F.col("receipts") >= total * support))
             .select("product_id", F.col("receipts").cast("double").alias("receipts_estimate")))

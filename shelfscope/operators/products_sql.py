@@ -143,3 +143,17 @@ WITH {scoped_lines_cte("2019-07-21 00:00:00", _P.end, _P.region)}
 SELECT medium_pid, user_id, CAST(count(DISTINCT receipt_id) AS BIGINT) AS receipts
 FROM lines GROUP BY medium_pid, user_id
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {scoped_lines_cte(_P.start, _P.end, _P.region)},
+held AS (SELECT DISTINCT receipt_id, product_id FROM lines),
+single AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+both_held AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n
+  FROM held a JOIN held b ON a.receipt_id = b.receipt_id AND a.product_id < b.product_id
+  GROUP BY a.product_id, b.product_id)
+SELECT product_a, product_b, a.n AS receipts_a, b.n AS receipts_b, p.n AS receipts_both,
+  CAST(p.n AS DOUBLE) / a.n AS confidence_a_b, CAST(p.n AS DOUBLE) / b.n AS confidence_b_a,
+  CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT receipt_id) FROM held) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM both_held p JOIN single a ON a.product_id = product_a JOIN single b ON b.product_id = product_b
+"""

@@ -1,11 +1,12 @@
 """Silhouette of a grouping of points, computed exactly without emitting pairs.
 
-Euclidean: the points are hashed into B blocks. Each (query block,
+Euclidean: the points are laid out group by group and cut into B blocks, so
+a block holds whole small groups or a part of a large one. Each (query block,
 reference block) pair becomes one task: both blocks arrive through a
 cogroup, the task computes the block's distances in NumPy and emits, per
 query point, the distance sum and count for each group seen in the
-reference block. Rows leaving a task are O(block size x groups), never
-O(block size^2), and every group in the shuffle holds at most two blocks,
+reference block. A point gets one row for each group and each further block
+that the group reaches into, never one for each other point, and every group in the shuffle holds at most two blocks,
 so memory per task is bounded by the block size whatever the point count.
 
 Squared Euclidean decomposes: the sum of squared distances from x to a
@@ -21,7 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 2048
@@ -74,10 +75,14 @@ def euclidean_silhouette_points(points: DataFrame, id_col: str, group_col: str,
     pandas_type = "int64" if group_type in ("int", "bigint") else "object"
     n = points.count()
     blocks = max(1, math.ceil(n / block_size))
+    sizes = points.groupBy(F.col(group_col).alias("grp")).agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    place = F.col("offset") + F.pmod(F.xxhash64("pid"), F.col("size"))
     pts = points.select(
         F.col(id_col).cast("long").alias("pid"), F.col(group_col).alias("grp"),
-        F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("blk"))
+        F.array(*[F.col(c).cast("double") for c in features]).alias("x")).join(offsets, "grp").select(
+        "pid", "grp", "x", F.floor(place / block_size).cast("long").alias("blk"))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
     queries = pts.select(F.col("blk").alias("qblk"), every_block.alias("rblk"),
                          "pid", "grp", "x")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.config import CUSTOMER_SCOPE, PRODUCT_SCOPE, Scope
-from shelfscope.operators import approx, members, products, quality
+from shelfscope.operators import approx, baskets, members, products, quality
 from shelfscope.operators.sales import receipt_products, scoped_lines
 from shelfscope.plans.workspace import cached, fresh_path, save
 from shelfscope.sources import ingest
@@ -214,3 +214,9 @@ def customer_features_incremental(spark: SparkSession, source: str,
         incremental.fold_day(spark, tables, state, day, scope)
     return save(spark, incremental.current_features(spark, tables, state),
                 "customer_features_incremental")
+
+
+def products_bought_together(spark: SparkSession, source: str, scope: Scope = PRODUCT_SCOPE) -> DataFrame:
+    """Pairs of products that share receipts; the baskets are written once and read three times."""
+    return baskets.products_bought_together(
+        save(spark, baskets.receipt_baskets(scoped_lines(Tables(spark, source), scope)), "baskets"))

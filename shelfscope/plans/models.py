@@ -1,7 +1,7 @@
 """Model jobs: the purchase-propensity forest and the product segmentation.
 
-A fit is expensive, so each session fits a model once per data folder and
-parameters and every job that reads it (scores, accuracy, confusion
+A fit is expensive, so each session fits a model once per parameters and state
+of the data folder's files, and every job that reads it (scores, accuracy, confusion
 matrix, reload check; clusters, sizes, silhouette, map) shares that fit.
 Model inputs are written to the shared folder and read back before fitting,
 which cuts their lineage; the read-back copy is cached for the iterations.
@@ -29,7 +29,7 @@ from shelfscope.operators.silhouette import (
     euclidean_silhouette_points, group_silhouettes, mean_silhouette, squared_silhouette_points,
 )
 from shelfscope.plans.workspace import cached, fresh_path, save
-from shelfscope.sources.tables import Tables
+from shelfscope.sources.tables import Tables, data_version
 
 _LOCK = Lock()
 _FORESTS: dict[tuple, "ForestRun"] = {}
@@ -37,7 +37,13 @@ _SEGMENTS: dict[tuple, "SegmentationRun"] = {}
 
 
 def _key(spark: SparkSession, source: str, *params) -> tuple:
-    return (spark.sparkContext.applicationId, source, *params)
+    return (spark.sparkContext.applicationId, source, data_version(spark, source), *params)
+
+
+def _drop_outdated(runs: dict[tuple, "ForestRun | SegmentationRun"], key: tuple) -> None:
+    """Release runs of the same folder whose data has changed since."""
+    for old in [k for k in runs if k[:2] == key[:2] and k[2] != key[2]]:
+        runs.pop(old).release()
 
 
 # ---------------------------------------------------------------- propensity
@@ -48,6 +54,9 @@ class ForestRun:
     model: PipelineModel
     model_path: str
 
+    def release(self) -> None:
+        self.inputs.unpersist()
+
 
 def member_model_inputs(spark: SparkSession, source: str,
                         scope: Scope = CUSTOMER_SCOPE, seed: int = FOREST_SEED,
@@ -67,6 +76,7 @@ def forest_run(spark: SparkSession, source: str, scope: Scope = CUSTOMER_SCOPE,
     key = _key(spark, source, scope, trees, seed, max_depth)
     with _LOCK:
         if key not in _FORESTS:
+            _drop_outdated(_FORESTS, key)
             inputs = member_model_inputs(spark, source, scope, seed).persist()
             model = P.fit_forest(inputs.where(~F.col("is_test")), trees=trees, seed=seed,
                                  max_depth=max_depth)
@@ -118,8 +128,9 @@ def holdout_split(spark: SparkSession, source: str, seed: int = FOREST_SEED,
 def feature_label_correlation(spark: SparkSession, source: str,
                               scope: Scope = CUSTOMER_SCOPE) -> DataFrame:
     tables = Tables(spark, source)
-    inputs = P.model_inputs(members.customer_features(tables, scope),
-                            members.member_category_receipts(tables, scope))
+    rp = save(spark, receipt_products(scoped_lines(tables, scope)), "receipt_products")
+    inputs = P.model_inputs(members.customer_features(tables, scope, rp),
+                            members.member_category_receipts(tables, scope, rp=rp))
     return P.feature_label_correlation(inputs)
 
 
@@ -186,6 +197,7 @@ def segmentation_run(spark: SparkSession, source: str, scope: Scope = PRODUCT_SC
     key = _key(spark, source, scope, k, seed)
     with _LOCK:
         if key not in _SEGMENTS:
+            _drop_outdated(_SEGMENTS, key)
             features = product_features(spark, source, scope).persist()
             _SEGMENTS[key] = SegmentationRun(features, k, seed)
         return _SEGMENTS[key]
@@ -278,9 +290,7 @@ def category_silhouette_squared(spark: SparkSession, source: str,
 def clear_fitted() -> None:
     """Forget the fitted models of this process, releasing their cached inputs."""
     with _LOCK:
-        for run in _FORESTS.values():
-            run.inputs.unpersist()
-        for seg in _SEGMENTS.values():
-            seg.release()
+        for run in [*_FORESTS.values(), *_SEGMENTS.values()]:
+            run.release()
         _FORESTS.clear()
         _SEGMENTS.clear()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.sources.schemas import SCHEMAS, check_schema
 
@@ -23,6 +25,14 @@ def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return df.select(*SCHEMAS[name].fieldNames())
 
 
+def data_version(spark: SparkSession, source: str) -> int | None:
+    """A number that changes when a file of the folder's tables is added, removed or rewritten."""
+    files = [spark.read.parquet(table_path(source, name)).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+        for name in SCHEMAS]
+    return reduce(DataFrame.union, files).distinct().agg(F.bit_xor("file")).first()[0]
+
+
 class Tables:
     """The nine source tables of one data folder, loaded on first use."""
 

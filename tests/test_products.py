@@ -18,6 +18,7 @@ ORACLE_CASES = [
     ("category_weekpart_shares", products_sql.CATEGORY_WEEKPART_SHARES_SQL),
     ("shop_daypart_traffic", products_sql.SHOP_DAYPART_TRAFFIC_SQL),
     ("top_products_by_receipts", products_sql.TOP_PRODUCTS_BY_RECEIPTS_SQL),
+    ("products_bought_together", products_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -26,7 +27,7 @@ def test_product_queries_match_reference_sql(spark, sf001, name, sql):
     assert_matches_sql(getattr(batch, name)(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,sql", ORACLE_CASES[:4], ids=[c[0] for c in ORACLE_CASES[:4]])
+@pytest.mark.parametrize("name,sql", ORACLE_CASES, ids=[c[0] for c in ORACLE_CASES])
 def test_product_queries_on_odd_rows(spark, data_root, name, sql):
     odd = f"{data_root}/odd"
     assert_matches_sql(getattr(batch, name)(spark, odd), odd, sql)
