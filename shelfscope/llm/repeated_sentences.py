@@ -1,10 +1,11 @@
 """Removing sentences that repeat what an earlier document says.
 
-Every run of two or more consecutive sentences that reaches 20 words is hashed.
-Of the runs with one hash the first, by doc_id and position, stays; the
-sentences that any other covers are removed. A sentence also begins at a
-capitalised word, since pasted passages often start in the middle of one, and
-ends after 25 words at most.
+Texts are cut into short pieces: at every sentence, at every capitalised word,
+and, where neither comes for 8 words, at the word with the least hash. What
+cuts a passage thus lies within it, and wherever the passage is pasted it is cut
+alike, but for its edges. Every run of pieces that reaches 20 words is hashed.
+Of the runs with one hash the first, by doc_id and position, stays; what any
+other covers is removed. Any 50 words in a row hold a whole run.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from shelfscope.llm.bit_maps import bit_map, in_map
 from shelfscope.llm.text_arrays import LOWER, SEPARATOR, TextBlock, prefix_hashes, span_hashes, text_blocks, word_spans
 from shelfscope.plans.workspace import save
 
-#: Fewest sentences and words in a run, and most words in a sentence.
-RUN_SENTENCES, RUN_WORDS, SENTENCE_WORDS = 2, 20, 25
+#: Fewest words in a run, and most in a piece. A passage of RUN_WORDS + 4 * PIECE_WORDS - 2 words holds a run.
+RUN_WORDS, PIECE_WORDS = 20, 8
 
 _PLAIN = LOWER.copy()
 _PLAIN[SEPARATOR] = 0x20
@@ -28,32 +29,42 @@ _STOP = np.zeros(256, dtype=bool)
 _STOP[list(b".!?")] = True
 
 
-def sentence_starts(block: TextBlock, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The indexes of the words that begin a sentence."""
+def piece_starts(block: TextBlock, begins: np.ndarray, ends: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The indexes of the words that begin a piece; `sums` are the block's prefix hashes."""
     data, row = block.data, block.row_of(begins)
-    following = data[np.minimum(begins + 1, len(data) - 1)]
+    following = np.where(begins + 1 < ends, data[np.minimum(begins + 1, len(data) - 1)], 0)
     capital = (data[begins] >= 65) & (data[begins] <= 90) & (following >= 97) & (following <= 122)
     capital |= (data[begins] == 0xC3) & (following >= 0x80) & (following <= 0x9E)
     breaks = np.r_[0, np.cumsum(data == 0x0A)]
     first = np.ones(len(begins), dtype=bool)
     first[1:] = (row[1:] != row[:-1]) | _STOP[data[ends[:-1] - 1]] | (breaks[begins[1:]] > breaks[ends[:-1]])
     first |= capital
-    starts = np.flatnonzero(first)
-    sizes = np.diff(np.r_[starts, len(begins)])
-    parts = -(-sizes // SENTENCE_WORDS)
-    return np.repeat(starts, parts) + SENTENCE_WORDS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    windows = len(begins) - PIECE_WORDS + 1
+    if windows > 0:
+        # Starts count as the least, so only windows without one add a cut.
+        order = np.where(first, np.uint64(0), span_hashes(sums, begins, ends) | np.uint64(1))
+        least, at = order[:windows].copy(), np.arange(windows)
+        for k in range(1, PIECE_WORDS):
+            lower = order[k:k + windows] < least
+            least[lower] = order[k:k + windows][lower]
+            at[lower] = np.flatnonzero(lower) + k
+        first[at] = True
+    return np.flatnonzero(first)
 
 
 def sentence_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash, begin and end of every run; a run reaches up to the sentence that follows it."""
+    """Row, hash, begin and end of every run; a run reaches up to the piece that follows it."""
     begins, ends = word_spans(block)
     if not len(begins):
         return (np.zeros(0, dtype=np.int64),) * 4
-    starts = sentence_starts(block, begins, ends)
+    sums = prefix_hashes(_PLAIN[block.data])
+    starts = piece_starts(block, begins, ends, sums)
     stops = np.r_[starts[1:], len(begins)]
-    last = np.maximum(np.searchsorted(stops, starts + RUN_WORDS), np.arange(len(starts)) + RUN_SENTENCES - 1)
-    whole = last < len(starts)
-    first, last = np.flatnonzero(whole), last[whole]
+    # The shortest run from each start and the shortest to each stop: together they cover a passage up to both its ends.
+    count = len(starts)
+    onward, back = np.searchsorted(stops, starts + RUN_WORDS), np.searchsorted(starts, stops - RUN_WORDS, side="right") - 1
+    runs = np.unique(np.r_[(np.arange(count) * count + onward)[onward < count], (back * count + np.arange(count))[back >= 0]])
+    first, last = runs // count, runs % count
     row = block.row_of(begins[starts])
     inside = row[first] == row[last]
     first, last = first[inside], last[inside]
@@ -61,12 +72,12 @@ def sentence_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     following = np.minimum(last + 1, len(starts) - 1)
     up_to = np.where((last + 1 < len(starts)) & (row[following] == row[first]), begins[starts[following]],
                      block.starts[row[first] + 1])
-    hashes = span_hashes(prefix_hashes(_PLAIN[block.data]), begin, end)
+    hashes = span_hashes(sums, begin, end)
     return row[first], hashes.view(np.int64), begin - block.starts[row[first]], up_to - block.starts[row[first]]
 
 
 def run_hashes(text: Column) -> Column:
-    """The hash of every run of a text."""
+    """The low 40 bits of the hash of every run of a text: enough to set a bit map, and less to shuffle."""
 
     @F.arrow_udf("array<long>")
     def found(texts: pa.Array) -> pa.Array:
@@ -74,7 +85,7 @@ def run_hashes(text: Column) -> Column:
         for block in text_blocks(texts):
             row, hashes, _, _ = sentence_runs(block)
             ends = np.searchsorted(row, np.arange(len(block) + 1)).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(ends, hashes))
+            lists.append(pa.ListArray.from_arrays(ends, hashes & ((1 << 40) - 1)))
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))
 
     return found(text)
@@ -134,7 +145,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first = save(spark, runs.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                  .where("first != last").select("hash", "first"), "sentence-runs")
     later = runs.join(first, "hash").where("place != first").select("place.doc_id", "begin", "end")
-    # Runs overlap; keeping each begin's farthest end leaves at most one row per sentence.
+    # Runs overlap; keeping each begin's farthest end leaves at most one row per piece.
     spans = (later.groupBy("doc_id", "begin").agg(F.max("end").alias("end"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
              .withColumnRenamed("doc_id", "in_doc"))

@@ -41,6 +41,18 @@ def test_passages_go_from_all_but_the_first_document(spark):
     assert rows[6].text == "" and rows[6].n_removed == len(passage)
 
 
+def test_passages_without_sentence_borders_go(spark):
+    plain = lambda seed, count: " ".join(sentences(seed, 1, count)).lower().rstrip(".")
+    passages = [plain(k, 50 + k % 11) for k in range(200)]
+    texts = [f"{plain(1000 + 7 * k + n, 5 + (3 * k + 11 * n) % 40)} {p} {plain(5000 + 7 * k + n, 30)}"
+             for n in range(2) for k, p in enumerate(passages)]
+    rows = {r.doc_id: r for r in remove_repeats(table(spark, texts)).collect()}
+    assert all(rows[k].text == texts[k] for k in range(200))
+    lost = [len(texts[k].split()) - len(rows[k].text.split()) for k in range(200, 400)]
+    assert min(lost) >= 20 and sum(lost) > 0.7 * sum(len(p.split()) for p in passages)
+    assert all(rows[200 + k].n_removed <= len(p) + 1 for k, p in enumerate(passages))
+
+
 def test_sentence_job_bears_odd_rows(spark):
     docs = table(spark, ODD)
     assert len(remove_repeats(docs.union(docs)).collect()) == 2 * len(ODD)
