@@ -11,6 +11,9 @@ can match meet in one task:
 3. The differing segments of an anchor go to one shard, whose suffixes are
    ranked by their first 8, 16, 32, 64 and 100 bytes, each ranking induced from
    the one before. Of the suffixes with equal rank all but the first are covered.
+4. An anchor with more segments than a shard holds, such as a phrase that very
+   many documents use, is split: each of its 100-byte strings gets a digest, and
+   Spark finds the first place of each digest.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from shelfscope.plans.workspace import save
 #: Length of the strings that may not repeat, and of the parts that anchor them.
 LENGTH, PART = 100, 40
 
-#: Bytes of segments that are ranked together; an anchor's segments are never parted.
+#: Bytes of segments that are ranked together. An anchor with more is compared string by string.
 SHARD_BYTES = 512 << 10
 
 #: The bits of a hash that give way to its place while the least is sought.
@@ -175,7 +178,33 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compared()
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(string, doc_id, begin) of every 100-byte string of the segments; `string` is a digest."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
+            contents = part.column("content").to_pylist()
+            counts = np.array([len(c) - LENGTH + 1 for c in contents])
+            segment = np.repeat(np.arange(len(contents)), counts)
+            offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            digests = [blake2b(c[i:i + LENGTH], digest_size=16).digest() for c, n in zip(contents, counts) for i in range(n)]
+            begin = part.column("begin").to_numpy(zero_copy_only=False)[segment] + offset
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), part.column("doc_id").take(pa.array(segment)),
+                                              pa.array(begin, pa.int64())], ["string", "doc_id", "begin"])
+
+
+def later_strings(segments_: DataFrame) -> DataFrame:
+    """(doc_id, begin, end) of the 100-byte strings that also start earlier in one of the segments."""
+    place = F.struct("doc_id", "begin")
+    strings = save(segments_.sparkSession, segments_.select("doc_id", "begin", "content").mapInArrow(
+        _strings, "string binary, doc_id long, begin long"), "segment-strings")
+    first = save(segments_.sparkSession, strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                 .where("first != last").select("string", "first"), "string-firsts")
+    return (strings.join(first, "string").where(place != F.col("first"))
+            .select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end")))
+
+
+def repeated_spans(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(doc_id, begin, end) of spans whose every 100-byte string also starts earlier; spans may overlap."""
     spark = docs.sparkSession
     small_batches(spark)
@@ -194,12 +223,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = (found.join(first.where("first != last").select("digest", "first"), "digest")
               .where(F.struct("doc_id", "begin") != F.col("first"))
               .select("doc_id", "begin", (F.col("begin") + F.col("size")).alias("end")))
-    contested = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shards = (chosen(bit_map(contested, "anchor"), True)
-              .groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "begin", "content")).alias("one"))
-              .select("anchor", "one.*").join(contested, "anchor", "left_semi")
-              .repartition("anchor").sortWithinPartitions("anchor"))
-    return copies.union(shards.mapInArrow(_ranked, "doc_id long, begin long, end long"))
+    contested = save(spark, first.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+                     .where("n > 1").select("anchor", "bytes"), "segment-anchors")
+    large = F.col("bytes") > shard_bytes
+
+    def differing(anchors: DataFrame) -> DataFrame:
+        return (chosen(bit_map(anchors, "anchor"), True)
+                .groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "begin", "content")).alias("one"))
+                .select("anchor", "one.*").join(anchors.select("anchor"), "anchor", "left_semi"))
+
+    shards = differing(contested.where(~large)).repartition("anchor").sortWithinPartitions("anchor")
+    spans = copies.union(shards.mapInArrow(_ranked, "doc_id long, begin long, end long"))
+    return spans.union(later_strings(differing(contested.where(large)))) if contested.where(large).head(1) else spans
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:

@@ -1,6 +1,7 @@
 from hashlib import sha256
 
-from shelfscope.llm.repeated_bytes import remove_repeated_bytes
+from shelfscope.llm import repeated_bytes
+from shelfscope.llm.repeated_bytes import remove_repeated_bytes, repeated_spans
 from shelfscope.llm.repeated_sentences import remove_repeats
 from tests.llm.documents import ODD, sentences, table
 
@@ -31,6 +32,21 @@ def test_repeated_bytes_equal_brute_force(spark):
     assert remove_repeated_bytes(table(spark, texts).limit(0)).collect() == []
 
 
+def test_widely_shared_phrases_are_split_over_tasks(spark, monkeypatch):
+    phrase = "a phrase that all texts share, longer than a part of forty bytes but shorter than a whole string"
+    texts = [sentences(k, 1, 20)[0] + phrase + sentences(k % 25 + 100, 1, 20)[0] for k in range(60)]
+    ranked = []
+    monkeypatch.setattr(repeated_bytes, "later_strings", lambda s, f=repeated_bytes.later_strings: ranked.append(1) or f(s))
+    covered = {(r.doc_id, b) for r in repeated_spans(table(spark, texts), 1000).collect() for b in range(r.begin, r.end)}
+    seen, expected = set(), set()
+    for i, text in enumerate(texts):
+        for b in range(len(text) - 99):
+            if text[b:b + 100] in seen:
+                expected |= {(i, at) for at in range(b, b + 100)}
+            seen.add(text[b:b + 100])
+    assert ranked and covered == expected
+
+
 def test_passages_go_from_all_but_the_first_document(spark):
     passage = " ".join(sentences(1, 7))
     own = [" ".join(sentences(k, 5)) for k in range(10, 16)]
