@@ -125,9 +125,13 @@ def candidate_bands(block: TextBlock, index: ItemIndex) -> tuple[np.ndarray, np.
 
 def fewest_edits(block: TextBlock, index: ItemIndex, row: np.ndarray, item: np.ndarray,
                  diagonal: np.ndarray) -> np.ndarray:
-    """The edits between each item and the part of its text that it matches best within its band."""
+    """The edits between each item and the part of its text that it matches best around its band.
+
+    Edits near an item's start or end can move that part out of the band, by the item's budget at most.
+    """
     lengths = index.lengths[item]
-    width = int(4 * index.budgets[item].max() + 2)
+    diagonal = diagonal - index.budgets[item]
+    width = int(6 * index.budgets[item].max() + 2)
     column = np.arange(width)
     costs = np.zeros((len(item), width), dtype=np.int32)
     best = np.full(len(item), np.iinfo(np.int32).max)

@@ -1,6 +1,9 @@
 import random
 
-from shelfscope.llm.decontamination import drop_leaking, find_leaks
+import pyarrow as pa
+
+from shelfscope.llm.decontamination import drop_leaking, find_leaks, index_items, leaks_in_block
+from shelfscope.llm.text_arrays import text_blocks
 from tests.llm.documents import ODD, sentences, table
 
 ITEMS = [(k, " ".join(sentences(k, 3))) for k in range(20)] + [(20, "short"), (21, None), (None, "x" * 90)]
@@ -24,3 +27,15 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert find_leaks(docs.limit(0), benchmark).collect() == []
     assert find_leaks(docs, benchmark.limit(0)).collect() == []
+
+
+def found_in(texts, items):
+    block, = text_blocks(pa.array(texts))
+    return leaks_in_block(block, index_items(items))
+
+
+def test_edits_near_the_ends_of_an_item_are_found_at_any_place():
+    item = " ".join(sentences(3, 2))[:100]
+    edited = [item[:at] + item[at + 8:] for at in (4, 88)] + [item[:at] + "#" * 8 + item[at:] for at in (4, 96)]
+    texts = ["=" * before + text + "=" * 50 for text in edited for before in range(40)]
+    assert {row for row, _ in found_in(texts, [(0, item)])} == set(range(len(texts)))
