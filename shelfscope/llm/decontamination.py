@@ -4,8 +4,9 @@ An item of m bytes that a text repeats with at most e edits shares at least
 m + 1 - q - q*e of its q-grams with the text, all close to one diagonal (text
 position minus item position). Each text's shared q-grams are counted in
 overlapping bands of diagonals, bands that reach the bound are kept, and a
-banded alignment decides. Lengths and edits count UTF-8 bytes; case of ASCII
-letters and kinds of white space don't matter.
+banded alignment decides. Items shorter than a q-gram must occur exactly, as
+whole words. Lengths and edits count UTF-8 bytes; case of ASCII letters and
+kinds of white space don't matter.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from shelfscope.llm.text_arrays import LOWER, SEPARATOR, TextBlock, text_blocks
 #: Bytes in a q-gram, and the edits allowed for each byte of an item.
 GRAM, EDIT_RATE = 10, 0.08
 
-#: Shorter items are not searched: a match would say little.
-MIN_ITEM_BYTES = 50
-
 #: Benchmark text that is sent to the tasks at once; a larger benchmark is searched in several blocks.
 BLOCK_BYTES = 8 << 20
 
@@ -36,13 +34,20 @@ _PLAIN[SEPARATOR] = 0x20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+#: Bytes of letters and digits; bytes beyond ASCII count as letters.
+_WORDY = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+
+#: The first bytes of punctuation beyond ASCII, such as curly quotes, and its length.
+_MARKS = ((b"\xe2\x80", 3), (b"\xe2\x81", 3), (b"\xe3\x80", 3), (b"\xc2", 2))
+
 
 @dataclass(frozen=True)
 class ItemIndex:
     """Items as flat bytes, their edit budgets, and where each q-gram occurs in them.
 
     Occurrences of `keys[k]` are `items[first[k]:first[k + 1]]` at `positions[...]`.
-    `maybe` tells quickly that a q-gram occurs in no item.
+    `maybe` tells quickly that a q-gram occurs in no item. Items shorter than a
+    q-gram are in `ids` after all others, and only `short` has their bytes.
     """
 
     ids: np.ndarray
@@ -54,6 +59,7 @@ class ItemIndex:
     items: np.ndarray
     positions: np.ndarray
     maybe: np.ndarray
+    short: list[bytes]
 
     @property
     def lengths(self) -> np.ndarray:
@@ -73,9 +79,10 @@ def _slots(keys: np.ndarray, size: int) -> np.ndarray:
 
 
 def index_items(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> ItemIndex:
-    """Index (item_id, text) pairs; items under MIN_ITEM_BYTES are left out."""
-    encoded = [(i, " ".join(t.split()).encode()) for i, t in items]
-    encoded = [(i, t) for i, t in encoded if len(t) >= MIN_ITEM_BYTES]
+    """Index (item_id, text) pairs; items without a word are left out."""
+    cleaned = [(i, " ".join(t.split()).encode()) for i, t in items]
+    encoded = [(i, t) for i, t in cleaned if len(t) >= GRAM]
+    short = [(i, t) for i, t in cleaned if 0 < len(t) < GRAM]
     lengths = np.array([len(t) for _, t in encoded], dtype=np.int64)
     starts = np.r_[0, np.cumsum(lengths)].astype(np.int64)
     data = np.frombuffer(b"".join(t for _, t in encoded), dtype=np.uint8)
@@ -88,8 +95,9 @@ def index_items(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> I
     maybe = np.zeros(1 << max(16, (16 * len(keys)).bit_length()), dtype=bool)
     maybe[_slots(keys, len(maybe))] = True
     budgets = np.minimum((lengths * edit_rate).astype(np.int64), (lengths - GRAM) // GRAM)
-    return ItemIndex(np.array([i for i, _ in encoded], dtype=np.int64), _PLAIN[data], starts, budgets, keys,
-                     np.r_[first, len(item)].astype(np.int64), item[order], position[order], maybe)
+    return ItemIndex(np.array([i for i, _ in encoded + short], dtype=np.int64), _PLAIN[data], starts, budgets, keys,
+                     np.r_[first, len(item)].astype(np.int64), item[order], position[order], maybe,
+                     [_PLAIN[np.frombuffer(t, dtype=np.uint8)].tobytes() for _, t in short])
 
 
 def candidate_bands(block: TextBlock, index: ItemIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,9 +157,42 @@ def fewest_edits(block: TextBlock, index: ItemIndex, row: np.ndarray, item: np.n
     return best
 
 
+def short_leaks(block: TextBlock, index: ItemIndex) -> set[tuple[int, int]]:
+    """(row, item) of the items shorter than a q-gram that a text has as whole words."""
+    if not index.short or not len(block.data):
+        return set()
+    blank = SEPARATOR[block.data]
+    again = np.r_[False, blank[1:] & blank[:-1]]
+    data = _PLAIN[block.data[~again]]
+    starts = np.r_[0, np.cumsum(~again)][block.starts]
+    wordy, whole = _WORDY[data], data.tobytes()
+    for mark, size in _MARKS:
+        at = np.flatnonzero(data == mark[0])
+        if len(mark) > 1:
+            at = at[data[np.minimum(at + 1, len(data) - 1)] == mark[1]]
+        for k in range(size):
+            wordy[np.minimum(at + k, len(data) - 1)] = False
+    wanted: dict[int, dict[bytes, list[int]]] = {}
+    for item, text in enumerate(index.short, len(index.ids) - len(index.short)):
+        wanted.setdefault(len(text), {}).setdefault(text, []).append(item)
+    edge = np.r_[True, ~(wordy[1:] & wordy[:-1]), True]
+    edge[starts] = True
+    found = set()
+    for size, items in wanted.items():
+        at = np.flatnonzero(edge[:-size] & edge[size:])
+        firsts = np.zeros(256, dtype=bool)
+        firsts[[text[0] for text in items]] = True
+        at = at[firsts[data[at]]]
+        row = np.searchsorted(starts, at, side="right") - 1
+        inside = at + size <= starts[row + 1]
+        for r, a in zip(row[inside].tolist(), at[inside].tolist()):
+            found.update((r, item) for item in items.get(whole[a:a + size], ()))
+    return found
+
+
 def leaks_in_block(block: TextBlock, index: ItemIndex) -> dict[tuple[int, int], int]:
     """(row, item) of each leak, with its number of edits."""
-    found: dict[tuple[int, int], int] = {}
+    found = dict.fromkeys(short_leaks(block, index), 0)
     row, item, diagonal = candidate_bands(block, index)
     order = np.argsort(index.lengths[item], kind="stable")
     for start in range(0, len(order), _AT_ONCE):

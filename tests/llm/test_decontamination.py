@@ -39,3 +39,13 @@ def test_edits_near_the_ends_of_an_item_are_found_at_any_place():
     edited = [item[:at] + item[at + 8:] for at in (4, 88)] + [item[:at] + "#" * 8 + item[at:] for at in (4, 96)]
     texts = ["=" * before + text + "=" * 50 for text in edited for before in range(40)]
     assert {row for row, _ in found_in(texts, [(0, item)])} == set(range(len(texts)))
+
+
+def test_short_items_are_found():
+    # Questions made up for the test.
+    items = [(0, "Who ran first?"), (1, "why me"), (2, "Name the three rivers of Oz"), (3, "é?"), (4, " "), (5, "why me")]
+    texts = ["so who ran first? he", "“Why \n me”", "why men", "name the three rivers off Oz", "", "anywhy me", "é?", "why", "me",
+             "who ran last?", "x why me"]
+    # Items shorter than a q-gram are numbered after the others: 2 and 4 are "why me".
+    assert found_in(texts, items).keys() == {(0, 0), (3, 1), (1, 2), (1, 4), (10, 2), (10, 4), (6, 3)}
+    assert found_in(texts, items[1:2]).keys() == {(1, 0), (10, 0)}
