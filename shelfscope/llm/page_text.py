@@ -1,9 +1,10 @@
 """The main text of web pages.
 
 A site's pages share their templates: menus, notices and footers are the same
-element subtrees on page after page. Every subtree outside the article is
-hashed, Spark counts on how many pages of its host it recurs, and subtrees
-found on many of them are deleted. What recurs too rarely to be counted as
+element subtrees on page after page. Every subtree outside the article and every
+container inside it is hashed, Spark counts on how many pages of its host it
+recurs, and subtrees found on many of them are deleted. Pages with the same
+article count as one, so an article with many addresses stays. What recurs too rarely to be counted as
 template, such as a menu that differs from page to page, goes if its element's
 name or class says that it isn't part of the article.
 """
@@ -45,6 +46,9 @@ SIBLINGS = {name: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th
 #: Elements that hold the article.
 MAIN = frozenset(("article", "main"))
 
+#: Elements whose subtrees may be template even inside an article; headings and plain paragraphs may not.
+CONTAINERS = frozenset("div section ul ol dl table figure details".split())
+
 #: Elements that are never part of the article.
 ASIDE = frozenset("head nav footer aside form button dialog menu".split())
 
@@ -77,7 +81,7 @@ def _set_aside(name: str, attributes: str, in_main: bool) -> bool:
 
 
 def read_page(html: str) -> Page:
-    """Blocks and subtrees of a page; an article and what holds one give no subtree."""
+    """Blocks and subtrees of a page; an article and what holds one give no subtree, containers in it do."""
     page, text = Page(), []
     # Of each open element: name, first block, whether it is set aside, whether it is in an article.
     open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
@@ -92,7 +96,8 @@ def read_page(html: str) -> Page:
 
     def close(count: int) -> None:
         for name, first, _, main in reversed(open_[count:]):
-            if name not in INLINE and not main and first < len(page.blocks) and not any(page.in_main[first:]):
+            apart = name in CONTAINERS if main else name not in INLINE and not any(page.in_main[first:])
+            if apart and first < len(page.blocks):
                 inner = "\0".join([name, *page.blocks[first:]]).encode()
                 page.subtrees.append((int.from_bytes(blake2b(inner, digest_size=8).digest(), "little", signed=True),
                                       first, len(page.blocks)))
@@ -139,12 +144,18 @@ def main_text(page: Page, template: set[int]) -> str:
 
 
 def subtree_hashes(html: Column) -> Column:
-    """The distinct subtrees of a page that are not part of an article."""
+    """(page, subtrees): a hash of a page's article, or of all its html if it marks none, and its distinct subtrees."""
+    kind = pa.struct([("page", pa.binary()), ("subtrees", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("struct<page binary, subtrees array<long>>")
     def found(pages: pa.Array) -> pa.Array:
-        return pa.array([sorted({subtree for subtree, _, _ in read_page(page).subtrees})
-                         for page in pages.fill_null("").to_pylist()], pa.list_(pa.int64()))
+        rows = []
+        for html_ in pages.fill_null("").to_pylist():
+            page = read_page(html_)
+            article = "\0".join(b for b, main in zip(page.blocks, page.in_main) if main) or html_
+            rows.append({"page": blake2b(article.encode(), digest_size=8).digest(),
+                         "subtrees": sorted({subtree for subtree, _, _ in page.subtrees})})
+        return pa.array(rows, kind)
 
     return found(html)
 
@@ -169,12 +180,12 @@ def host(url: Column) -> Column:
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, templates): the subtrees that recur across each host's pages.
 
-    Pages with equal html count once. A host has at most 100 / TEMPLATE_PERCENT
+    Pages with equal articles count once. A host has at most 100 / TEMPLATE_PERCENT
     times as many as a page has subtrees.
     """
-    html = pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
-    sizes = html.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    counts = (html.select("host", "page", F.explode(subtree_hashes(F.col("html"))).alias("subtree")).distinct()
+    read = pages.select(host(F.col("url")).alias("host"), subtree_hashes(F.col("html")).alias("read"))
+    sizes = read.select("host", "read.page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    counts = (read.select("host", "read.page", F.explode("read.subtrees").alias("subtree")).distinct()
               .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES))
     return (counts.join(sizes, "host").where(100 * F.col("n") >= TEMPLATE_PERCENT * F.col("pages"))
             .groupBy("host").agg(F.collect_list("subtree").alias("templates")))

@@ -25,3 +25,14 @@ def test_subtrees_that_recur_on_a_host_are_template(spark):
     assert rows[30].text == "Same on every page Own text 0" and rows[31].text == "alone"
     assert rows[32].text == "" and rows[32].n_chars == 0
     assert extract_text(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_containers_that_recur_inside_articles_are_template(spark):
+    advert = "<div class=x><p>Buy now</p></div>"
+    pages = [(i, f"https://site.example/{i}", f"<article><h1>News</h1><div><p>Own text {i}</p>{advert}</div></article>", "x", "y")
+             for i in range(20)]
+    # One article at many addresses, with other text around it.
+    pages += [(i, f"https://site.example/{i}", f"<p>Visit {i}</p><article><div><p>Read often</p></div></article>", "x", "y")
+              for i in range(20, 40)]
+    rows = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert rows == {i: f"News Own text {i}" if i < 20 else "Read often" for i in range(40)}
