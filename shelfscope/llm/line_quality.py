@@ -2,7 +2,7 @@
 
 Navigation, notices and signatures are lines that many documents of one source
 share. Every line is reduced to a hash of its lower-case words, the distinct
-documents with that hash are counted per source, and lines above the limits no
+documents with that hash are counted per source, and lines that reach the limit no
 longer count as content. A document that keeps too little content is rejected,
 as is one that is very short or repeats itself.
 
@@ -22,8 +22,8 @@ WINDOW = 8
 #: A document fails with fewer words, or with a larger percentage of them in repeated windows.
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 
-#: A line is boilerplate if at least so many documents of its source have it, and at least this percentage of them.
-LINE_DOCUMENTS, LINE_PERCENT = 10, 1
+#: A line is boilerplate if at least so many documents of its source have it, however large the source is.
+LINE_DOCUMENTS = 10
 
 #: A document is rejected if less than this percentage of its words remains without boilerplate.
 MIN_CONTENT_PERCENT = 30
@@ -84,13 +84,16 @@ def source_lines(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate(docs: DataFrame) -> DataFrame:
-    """(source, hash) of the lines above the limits; documents with equal texts count once."""
-    texts = docs.select("source", F.xxhash64("text").alias("text_hash")).distinct().groupBy("source").agg(
-        F.count("*").alias("texts"))
-    lines = (source_lines(docs).select("source", "hash", "text_hash").distinct()
-             .groupBy("source", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_DOCUMENTS))
-    return (lines.join(texts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .where(100 * F.col("n") >= LINE_PERCENT * F.col("texts")).select("source", "hash"))
+    """(source, hash) of the lines that reach the limit; documents with equal texts count once."""
+    return (source_lines(docs).select("source", "hash", "text_hash").distinct()
+            .groupBy("source", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_DOCUMENTS)
+            .select("source", "hash"))
+
+
+def boilerplate_lines(docs: DataFrame) -> DataFrame:
+    """The rows of `source_lines` whose line reaches the limit."""
+    common = boilerplate(docs).withColumnRenamed("source", "of").withColumnRenamed("hash", "common")
+    return source_lines(docs).join(common, (F.col("hash") == F.col("common")) & F.col("source").eqNullSafe(F.col("of")))
 
 
 def quality(docs: DataFrame) -> DataFrame:
@@ -99,9 +102,7 @@ def quality(docs: DataFrame) -> DataFrame:
     A null or empty text has no words and fails. Documents without a source
     count as one source. Repeated rows get a row each.
     """
-    common = boilerplate(docs).withColumnRenamed("source", "of").withColumnRenamed("hash", "common")
-    removed = (source_lines(docs)
-               .join(common, (F.col("hash") == F.col("common")) & F.col("source").eqNullSafe(F.col("of")))
+    removed = (boilerplate_lines(docs)
                .groupBy("doc_id", "text_hash", "number").agg(F.max("n_words").alias("n_words"))
                .groupBy("doc_id", "text_hash").agg(F.sum("n_words").alias("n_boilerplate_words"))
                .withColumnsRenamed({"doc_id": "in_doc", "text_hash": "in_text"}))
@@ -121,13 +122,13 @@ def quality(docs: DataFrame) -> DataFrame:
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with the lines above the limits taken out; lines without a word go as well."""
-    common = boilerplate(docs).groupBy("source").agg(F.collect_set("hash").alias("common")) \
-        .withColumnRenamed("source", "of")
-    line_hash = lambda line: F.xxhash64(F.lower(F.array_join(words(line), " ")))
-    kept = F.filter(word_lines(F.col("text")), lambda line: ~F.coalesce(
-        F.array_contains("common", line_hash(line)), F.lit(False)))
-    return (docs.join(common, F.col("source").eqNullSafe(F.col("of")), "left")
+    """(doc_id, text) with the lines that reach the limit taken out; lines without a word go as well."""
+    removed = (boilerplate_lines(docs).groupBy("doc_id", "of", "text_hash").agg(F.collect_set("number").alias("numbers"))
+               .withColumnRenamed("doc_id", "in_doc"))
+    kept = F.filter(word_lines(F.col("text")), lambda line, number: ~F.coalesce(
+        F.array_contains("numbers", number), F.lit(False)))
+    return (docs.join(removed, F.col("doc_id").eqNullSafe(F.col("in_doc")) & F.col("source").eqNullSafe(F.col("of"))
+                      & (F.xxhash64("text") == F.col("text_hash")), "left")
             .select("doc_id", F.array_join(kept, "\n").alias("text")))
 
 

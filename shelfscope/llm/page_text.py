@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.plans.workspace import save
 
-#: A subtree is template if so many different pages of its host have it, and at least this percentage of them.
-TEMPLATE_PAGES, TEMPLATE_PERCENT = 10, 2
+#: A subtree is template if so many different pages of its host have it, however many pages the host has.
+TEMPLATE_PAGES = 10
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -161,7 +161,7 @@ def subtree_hashes(html: Column) -> Column:
 
 
 def extracted(html: Column, templates: Column) -> Column:
-    """The main text of each page, given the template subtrees of its host."""
+    """The main text of each page, given its template subtrees."""
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, lists: pa.Array) -> pa.Array:
@@ -177,18 +177,21 @@ def host(url: Column) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, templates): the subtrees that recur across each host's pages.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(host, html, templates): the subtrees of each page that recur across its host; `html` is a hash.
 
-    Pages with equal articles count once. A host has at most 100 / TEMPLATE_PERCENT
-    times as many as a page has subtrees.
+    Pages with equal articles count once. Pages without a template have no row.
     """
-    read = pages.select(host(F.col("url")).alias("host"), subtree_hashes(F.col("html")).alias("read"))
-    sizes = read.select("host", "read.page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    counts = (read.select("host", "read.page", F.explode("read.subtrees").alias("subtree")).distinct()
-              .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES))
-    return (counts.join(sizes, "host").where(100 * F.col("n") >= TEMPLATE_PERCENT * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    spark = pages.sparkSession
+    read = save(spark, pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("html"),
+                                    subtree_hashes(F.col("html")).alias("read"))
+                .where("host IS NOT NULL").select("host", "html", "read.*"), "page-subtrees")
+    # Read back from a table, the joins can split what a very large host piles up.
+    recurring = save(spark, read.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
+                     .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+                     .select("host", "subtree"), "site-templates")
+    return save(spark, read.select("host", "html", F.explode("subtrees").alias("subtree")).join(recurring, ["host", "subtree"])
+                .groupBy("host", "html").agg(F.collect_set("subtree").alias("templates")), "page-templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -197,9 +200,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null html has an empty text. Pages without a host share no template.
     Repeated rows get a row each; other columns are ignored.
     """
-    # Read back from a table, the join can split the pages of a very large host.
-    templates = save(pages.sparkSession, site_templates(pages), "site-templates").withColumnRenamed("host", "of")
-    return (pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("of"), "left")
+    templates = page_templates(pages).withColumnsRenamed({"host": "of", "html": "in_html"})
+    return (pages.select("page_id", "url", "html")
+            .join(templates, (host(F.col("url")) == F.col("of")) & (F.xxhash64("html") == F.col("in_html")), "left")
             .select("page_id", "url", extracted(F.col("html"), F.col("templates")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 

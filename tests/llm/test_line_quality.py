@@ -34,6 +34,15 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert quality(docs.limit(0)).collect() == []
 
 
+def test_notices_count_in_large_sources(spark):
+    notice = "\n".join(sentences(1, 4))
+    texts = ["\n".join(sentences(k, 3)) for k in range(10, 1510)]
+    docs = table(spark, [f"{text}\n{notice}" for text in texts[:12]] + texts[12:] + [notice])
+    rows = {r.doc_id: r for r in quality(docs).collect()}
+    assert not rows[1500].kept and rows[0].n_boilerplate_words == 36 and rows[12].n_boilerplate_words == 0
+    assert {r.doc_id: r.text for r in without_boilerplate(docs).collect()} == {**dict(enumerate(texts)), 1500: ""}
+
+
 def test_copies_are_one_document(spark):
     text = "\n".join(sentences(1, 8))
     assert all(r.kept for r in quality(table(spark, [text] * 40)).collect())

@@ -36,3 +36,10 @@ def test_containers_that_recur_inside_articles_are_template(spark):
               for i in range(20, 40)]
     rows = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
     assert rows == {i: f"News Own text {i}" if i < 20 else "Read often" for i in range(40)}
+
+
+def test_templates_of_a_few_pages_count_on_large_hosts(spark):
+    notice = "<div><p>Moved to a new hall</p></div>"
+    pages = [(i, "https://site.example/", f"<p>Own text {i}</p>{notice if i < 12 else ''}", "x", "y") for i in range(1000)]
+    rows = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert rows == {i: f"Own text {i}" for i in range(1000)}
