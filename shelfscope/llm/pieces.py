@@ -255,7 +255,30 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             .select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids"))
 
 
+def checked_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, n_pieces, piece_ids, unchanged) of every document; a null text counts as empty.
+
+    `unchanged` tells whether decoding the ids gives the text back. One function
+    does both, since Spark would encode a second time for a separate decoder.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
+
+    @F.arrow_udf("struct<piece_ids array<int>, unchanged boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        encoder, parts = _encoder(model_file, shared), [pa.array([], pa.list_(pa.int32()))]
+        unchanged: list[bool] = []
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts.slice(first, TEXTS_AT_ONCE)
+            parts.append(encoder.encode_texts(some))
+            unchanged += [encoder.decode(ids.as_py()) == (text.as_py() or "") for ids, text in zip(parts[-1], some)]
+        return pa.StructArray.from_arrays([pa.concat_arrays(parts), pa.array(unchanged, pa.bool_())],
+                                          ["piece_ids", "unchanged"])
+
+    return (docs.select("doc_id", checked(F.col("text")).alias("coded"))
+            .select("doc_id", F.size("coded.piece_ids").alias("n_pieces"), "coded.piece_ids", "coded.unchanged"))
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents table as ids of the model in $TOKENIZER_DIR."""
-    return encode_documents(spark.read.parquet(f"{folder}/documents.parquet"),
-                            os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """The documents table as ids of the model in $TOKENIZER_DIR, and whether they decode to the same text."""
+    return checked_pieces(spark.read.parquet(f"{folder}/documents.parquet"),
+                          os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from shelfscope.llm.pieces import BLANK, Encoder, PieceModel, encode_documents, load_pieces, piece_ids, piece_text
+from shelfscope.llm.pieces import BLANK, Encoder, PieceModel, checked_pieces, encode_documents, load_pieces, piece_ids, piece_text
 
 # Texts made up for the test: runs of blanks, unknown letters, repeated letters.
 ODD = ["", " ", "  a  b ", "aaaaaaaaaaaaa", "Hello\nworld\t!", "▁x", "🙂🙂 ᚠᚢ mixed🙂up", "the thethe thanthethan",
@@ -57,3 +57,10 @@ def test_columns_round_trip(spark, model_file):
     for row in docs.select("text", text.alias("back")).collect():
         assert row.back == (row.text or "").replace(BLANK, " ")
     assert encode_documents(docs.limit(0), model_file).collect() == []
+
+
+def test_documents_tell_whether_they_decode_to_the_same_text(spark, model_file):
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in checked_pieces(docs, model_file).collect()}
+    assert {i: r.unchanged for i, r in rows.items()} == {i: BLANK not in (t or "") for i, t in enumerate(ODD)}
+    assert {i: r.piece_ids for i, r in rows.items()} == {r.doc_id: r.piece_ids for r in encode_documents(docs, model_file).collect()}
