@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from math import inf
 
 import ahocorasick
@@ -79,7 +80,7 @@ class Encoder:
         self.letters = {piece for piece in model.ids if len(piece) == 1}
         self.automaton = ahocorasick.Automaton()
         for piece in model.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (len(piece), model.scores[piece], piece))
         self.automaton.make_automaton()
         self.unknown = min(model.scores.values()) - UNKNOWN_PENALTY
         self.known: dict[str, np.ndarray] = {}
@@ -114,7 +115,7 @@ class Encoder:
         return self._edges[piece]
 
     def apart(self, before: str, after: str) -> bool:
-        """Whether merging keeps two neighbouring pieces apart.
+        """Whether merging keeps two neighbouring pieces apart; with nothing before, whether it builds the second.
 
         It does not if, at some time, the symbols on both sides of their border
         form a piece that comes before what takes in either. Of equal merges
@@ -122,8 +123,8 @@ class Encoder:
         """
         pair = (before, after)
         if pair not in self._apart:
-            ends, starts = self.edges(before)[1], self.edges(after)[0]
-            joined = not ends or not starts
+            ends, starts = self.edges(before)[1] if before else [], self.edges(after)[0]
+            joined = not starts or bool(before) and not ends
             for a, a_from, a_to in ends:
                 for b, b_from, b_to in starts:
                     time = -self.model.scores.get(a + b, -inf)
@@ -134,16 +135,18 @@ class Encoder:
 
     def segment(self, text: str) -> list[str]:
         """The best pieces of a string of known letters, in one pass over it."""
-        scores, merges = self.model.scores, self.model.merges
+        merges, known = self.model.merges, self._apart
         best = [0.0] + [-inf] * len(text)
         ending: list[str] = [""] * (len(text) + 1)
-        for last, piece in self.automaton.iter(text):
-            end = last + 1
-            start = end - len(piece)
-            score = best[start] + scores[piece]
-            if score > best[end] and (not merges or (self.apart(ending[start], piece) if start
-                                                     else self.edges(piece)[0])):
-                best[end], ending[end] = score, piece
+        for last, (size, score, piece) in self.automaton.iter(text):
+            start = last + 1 - size
+            score += best[start]
+            if score > best[last + 1]:
+                if merges:
+                    apart = known.get((ending[start], piece))
+                    if not (self.apart(ending[start], piece) if apart is None else apart):
+                        continue
+                best[last + 1], ending[last + 1] = score, piece
         out, end = [], len(text)
         while end:
             out.append(ending[end])
@@ -206,6 +209,37 @@ class Encoder:
             out += bytes([i - first]) if first <= i < first + 256 else self.model.pieces[i].encode()
         return out.decode("utf-8", "replace").replace(BLANK, " ").removeprefix(" ")
 
+    @cached_property
+    def piece_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that all pieces stand for, end to end, and where each one starts."""
+        first = self.model.bytes_from
+        parts = [bytes([i - first]) if first <= i < first + 256 else piece.replace(BLANK, " ").encode()
+                 for i, piece in enumerate(self.model.pieces)]
+        return np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum([0, *map(len, parts)])
+
+    def decodes_to(self, ids: pa.ListArray, texts: pa.Array) -> np.ndarray:
+        """Whether each list of ids stands for its text, with a blank in front unless it is empty.
+
+        Puts the bytes of all ids of the batch together and compares them at once.
+        """
+        data, starts = self.piece_bytes
+        flat = ids.flatten().to_numpy()
+        size = np.diff(starts)[flat]
+        ends = np.append(0, np.cumsum(size))
+        decoded = data[np.repeat(starts[flat] - ends[:-1], size) + np.arange(ends[-1])]
+        bounds = ends[np.append(0, np.cumsum(ids.value_lengths().to_numpy()))]
+
+        blank = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " ")
+        expected = pc.binary_join_element_wise(blank, texts, "")
+        lengths = pc.binary_length(expected).to_numpy()
+        same = np.diff(bounds) == lengths
+        given = np.frombuffer(pc.binary_join(pa.array([expected.filter(pa.array(same)).to_pylist()]), "")[0].as_buffer(),
+                              dtype=np.uint8)
+        differs = np.append(0, np.cumsum(decoded[np.repeat(same, np.diff(bounds))] != given))
+        checked = np.append(0, np.cumsum(lengths[same]))
+        same[same] = differs[checked[1:]] == differs[checked[:-1]]
+        return same
+
 
 #: One encoder for each model file, kept while the Python worker lives.
 _encoders: dict[str, Encoder] = {}
@@ -268,9 +302,9 @@ def checked_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         encoder, parts = _encoder(model_file, shared), [pa.array([], pa.list_(pa.int32()))]
         unchanged: list[bool] = []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts.slice(first, TEXTS_AT_ONCE)
+            some = texts.slice(first, TEXTS_AT_ONCE).fill_null("")
             parts.append(encoder.encode_texts(some))
-            unchanged += [encoder.decode(ids.as_py()) == (text.as_py() or "") for ids, text in zip(parts[-1], some)]
+            unchanged += encoder.decodes_to(parts[-1], some).tolist()
         return pa.StructArray.from_arrays([pa.concat_arrays(parts), pa.array(unchanged, pa.bool_())],
                                           ["piece_ids", "unchanged"])
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bit_maps import bit_map, in_map
+from shelfscope.llm.bit_maps import bit_map, in_map, with_spans
 from shelfscope.llm.text_arrays import TextBlock, prefix_hashes, small_batches, span_hashes, text_blocks
 from shelfscope.plans.workspace import save
 
@@ -266,9 +266,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     them as one place. A null text is empty.
     """
     spans = (repeated_spans(docs).groupBy("doc_id", "begin").agg(F.max("end").alias("end"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-             .withColumnRenamed("doc_id", "in_doc"))
-    return (docs.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("in_doc")), "left")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
+    return (with_spans(docs, spans)
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                     kept_bytes(F.col("text"), F.col("spans")).alias("cut"))
             .select("doc_id", "n_bytes", "cut.*"))

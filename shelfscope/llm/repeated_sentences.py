@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bit_maps import bit_map, in_map
+from shelfscope.llm.bit_maps import bit_map, in_map, with_spans
 from shelfscope.llm.text_arrays import LOWER, SEPARATOR, TextBlock, prefix_hashes, span_hashes, text_blocks, word_spans
 from shelfscope.plans.workspace import save
 
@@ -147,9 +147,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     later = runs.join(first, "hash").where("place != first").select("place.doc_id", "begin", "end")
     # Runs overlap; keeping each begin's farthest end leaves at most one row per piece.
     spans = (later.groupBy("doc_id", "begin").agg(F.max("end").alias("end"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-             .withColumnRenamed("doc_id", "in_doc"))
-    return (docs.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("in_doc")), "left")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
+    return (with_spans(docs, spans)
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                     without_spans(F.col("text"), F.col("spans")).alias("cleaned"))
             .select("doc_id", "n_bytes", "cleaned.n_removed", "cleaned.text"))

@@ -9,14 +9,14 @@ compared by prefix filtering under two global orders:
   so texts that merely quote the same passage rarely share a token, and no
   count of frequent shingles is needed.
 * Two sets with at most d differing tokens share one among the first d + 1
-  under any order of all tokens. Only classes that find a partner in both
-  ascending and descending cell order are compared.
+  under any order of all tokens. Only pairs that share one in both ascending and
+  descending cell order are compared.
 
 To spare groups of thousands of near copies the comparison of all pairs, each
 class is first compared with a few leaders of its token groups. What these
-links leave apart is then compared in full. A few words of parity bits per
-class bound from below by how much two sets differ, so that the join itself
-drops most pairs that are not similar.
+links leave apart is then compared in full. Parity bits bound from below by how
+much two sets differ: a few words of them in the join itself, then as many as
+suit the sets' size, so that few pairs need their sets.
 """
 
 from __future__ import annotations
@@ -172,18 +172,49 @@ def backward_tokens(docs: DataFrame, similarity: Similarity, bits: np.ndarray) -
         *[F.col("values")[n].alias(name) for n, name in enumerate(PARITY)])
 
 
-def verified(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (a, b) pairs of classes whose sets are similar; only sets of a pair are read from the texts."""
+def sized_parity(shingles: np.ndarray) -> np.ndarray:
+    """The set's size, then parity bits as in `parity`: two to four for each shingle, so that large sets differ too."""
+    bits = 64 << (len(shingles) // 32).bit_length()
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.append(np.uint64(len(shingles)), np.packbits(odd.astype(np.uint8)).view(np.uint64))
+
+
+def _words(values: Column, other: Column) -> Column:
+    """Parity words of one class, folded to the number that the other has, if that is half as many."""
+    words, half = F.slice(values, 2, F.size(values)), ((F.size(values) - 1) / 2).cast("int")
+    folded = F.zip_with(F.slice(words, 1, half), F.slice(words, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+    return F.when(F.size(values) > F.size(other), folded).otherwise(words)
+
+
+def with_both(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with the column of either class as a_<column> and b_<column>."""
+    for side in ("b", "a"):
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+    return pairs
+
+
+def verified(pairs: DataFrame, backwards: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The (a, b) pairs of classes whose sets are similar.
+
+    The pairs share a token in ascending order. They must also share one in
+    descending order, then pass the bound that parity bits set for their size;
+    only the sets of what is left are read from the texts.
+    """
     spark = docs.sparkSession
-    pairs = save(spark, pairs, "shingle-pairs")
-    paired = bit_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
-    sets = save(spark, chosen_classes(docs, similarity, paired, lambda shingles: shingles)
-                .withColumnRenamed("values", "shingles"), "shingle-sets")
-    with_both = (pairs.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_set")), "b")
-                 .join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_set")), "a"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return with_both.where(100 * common >= similarity.percent * (F.size("a_set") + F.size("b_set") - common)) \
-        .select("a", "b")
+
+    def of_pairs(pairs: DataFrame, values: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+        paired = bit_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
+        return with_both(pairs, save(spark, chosen_classes(docs, similarity, paired, values), name), "values")
+
+    both = with_both(pairs, backwards, "tokens").where(F.arrays_overlap("a_tokens", "b_tokens")).select("a", "b")
+    bounded = of_pairs(save(spark, both, "shingle-pairs"), sized_parity, "shingle-parities")
+    a, b = F.col("a_values"), F.col("b_values")
+    bits = F.zip_with(_words(a, b), _words(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    close = bounded.where((100 + similarity.percent) * differing <= (100 - similarity.percent) * (a[0] + b[0]))
+    sets = of_pairs(save(spark, close.select("a", "b"), "shingle-pairs"), lambda shingles: shingles, "shingle-sets")
+    common = F.size(F.array_intersect(a, b))
+    return sets.where(100 * common >= similarity.percent * (F.size(a) + F.size(b) - common)).select("a", "b")
 
 
 def components(links: DataFrame, name: str) -> DataFrame:
@@ -232,8 +263,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = save(spark, groups.join(partnered(groups), "token", "left_semi"), "shingle-tokens")
     found = save(spark, backward_tokens(docs, similarity, bit_map(groups, "class")), "shingle-backwards")
     backwards = found.select("class", F.explode("tokens").alias("token"))
-    both = backwards.join(partnered(backwards), "token", "left_semi").select("class").distinct()
-    groups = save(spark, groups.join(found.join(both, "class", "left_semi").select("class", *PARITY), "class"),
+    backwards = save(spark, backwards.join(partnered(backwards), "token", "left_semi")
+                     .groupBy("class").agg(F.collect_set("token").alias("tokens")), "shingle-backwards")
+    groups = save(spark, groups.join(found.join(backwards, "class", "left_semi").select("class", *PARITY), "class"),
                   "shingle-groups")
 
     leaders = groups.groupBy("token").agg(*[
@@ -241,7 +273,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         for n in range(LEADERS)])
     led = (groups.join(leaders, "token").withColumn("leader", F.explode(F.array(*[
         f"leader{n}" for n in range(LEADERS)]))).select("class", "size", *PARITY, "leader.*"))
-    roots = components(verified(_pairs(led, _may_be_similar(similarity)), docs, similarity), "shingle-links")
+    roots = components(verified(_pairs(led, _may_be_similar(similarity)), backwards, docs, similarity), "shingle-links")
 
     placed = save(spark, with_root(groups, roots), "shingle-roots")
     main = (placed.groupBy("token", "root").agg(F.count("*").alias("n"))
@@ -250,7 +282,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     apart = placed.join(main, "token").where("root != main").select("token", *_other("class", "size", "root", *PARITY))
     left = placed.join(apart, (placed["token"] == apart["token"]) & (F.col("root") != F.col("other_root"))
                        & _may_be_similar(similarity)).drop("token")
-    more = verified(_pairs(left, F.lit(True)), docs, similarity)
+    more = verified(_pairs(left, F.lit(True)), backwards, docs, similarity)
     roots = components(more.union(roots.select(F.col("class").alias("a"), F.col("root").alias("b"))), "shingle-links")
 
     rooted = with_root(classes.groupBy("class").agg(F.min("doc_id").alias("first")), roots)
