@@ -20,10 +20,10 @@ from shelfscope.plans.workspace import save
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 
 
-def bit_map(values: DataFrame, column: str, most_bits: int = MOST_BITS) -> np.ndarray:
+def bit_map(values: DataFrame, column: str) -> np.ndarray:
     """A map with the bit of every value set; many values may share a bit."""
     values = save(values.sparkSession, values.select(F.col(column).cast("long").alias("value")), "mapped-values")
-    size = min(max(LEAST_BITS, 16 << values.count().bit_length()), most_bits)
+    size = min(max(LEAST_BITS, 16 << values.count().bit_length()), MOST_BITS)
     bit = F.pmod("value", F.lit(size)) + 1
     parts = (values.groupBy(F.bitmap_bucket_number(bit).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())

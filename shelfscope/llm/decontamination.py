@@ -11,7 +11,9 @@ kinds of white space don't matter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.text_arrays import LOWER, SEPARATOR, TextBlock, text_blocks
+from shelfscope.plans.workspace import save
 
 #: Bytes in a q-gram, and the edits allowed for each byte of an item.
 GRAM, EDIT_RATE = 10, 0.08
@@ -157,14 +160,20 @@ def fewest_edits(block: TextBlock, index: ItemIndex, row: np.ndarray, item: np.n
     return best
 
 
+def with_single_blanks(block: TextBlock) -> TextBlock:
+    """The block with one blank for each run of white space, as in the items."""
+    blank = SEPARATOR[block.data]
+    kept = np.ones(len(block.data) + 1, dtype=bool)
+    kept[1:-1] = ~(blank[1:] & blank[:-1])
+    starts = np.append(0, np.cumsum(kept[:-1]))[block.starts]
+    return TextBlock(block.first, block.last, _PLAIN[block.data[kept[:-1]]], starts)
+
+
 def short_leaks(block: TextBlock, index: ItemIndex) -> set[tuple[int, int]]:
     """(row, item) of the items shorter than a q-gram that a text has as whole words."""
     if not index.short or not len(block.data):
         return set()
-    blank = SEPARATOR[block.data]
-    again = np.r_[False, blank[1:] & blank[:-1]]
-    data = _PLAIN[block.data[~again]]
-    starts = np.r_[0, np.cumsum(~again)][block.starts]
+    data, starts = block.data, block.starts
     wordy, whole = _WORDY[data], data.tobytes()
     for mark, size in _MARKS:
         at = np.flatnonzero(data == mark[0])
@@ -192,6 +201,7 @@ def short_leaks(block: TextBlock, index: ItemIndex) -> set[tuple[int, int]]:
 
 def leaks_in_block(block: TextBlock, index: ItemIndex) -> dict[tuple[int, int], int]:
     """(row, item) of each leak, with its number of edits."""
+    block = with_single_blanks(block)
     found = dict.fromkeys(short_leaks(block, index), 0)
     row, item, diagonal = candidate_bands(block, index)
     order = np.argsort(index.lengths[item], kind="stable")
@@ -222,35 +232,41 @@ def leaked_items(text: Column, spark: SparkSession, index: ItemIndex) -> Column:
     return found(text)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Column:
-    """A column for `docs`: all benchmark items that occur in `text`.
+def benchmark_indexes(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[ItemIndex]:
+    """The benchmark in blocks of about `block_bytes`, so that a task and the driver hold no more at once.
 
-    The benchmark is indexed in blocks of about `block_bytes`, so what a task
-    holds at once is bounded. Items with a null id or text are skipped;
-    repeated items are reported once for each row of the benchmark.
+    Items with a null id or text are skipped; repeated items stay.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
-    found = []
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text")
-        index = index_items([tuple(r) for r in mine.toLocalIterator()])
-        found.append(leaked_items(F.col("text"), docs.sparkSession, index))
-    return F.concat(*found)
+        yield index_items([tuple(r) for r in mine.toLocalIterator()])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, item_id, edits) for every benchmark item that a document contains.
 
-    Documents without a leak have no row. Repeated documents are reported each.
+    Documents without a leak have no row. Repeated documents are reported each,
+    repeated items once for each row of the benchmark. Each block of the
+    benchmark is searched by tasks of its own.
     """
-    return docs.select("doc_id", F.explode(leaks(docs, benchmark)).alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
+    found = [docs.select("doc_id", F.explode(leaked_items(F.col("text"), docs.sparkSession, index)).alias("leak"))
+             .select("doc_id", "leak.item_id", "leak.edits") for index in benchmark_indexes(benchmark, block_bytes)]
+    return reduce(DataFrame.union, found)
+
 
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns.
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    return docs.where(F.size(leaks(docs, benchmark)) == 0)
+    What one block of the benchmark leaves is written before the next is searched.
+    """
+    left = None
+    for index in benchmark_indexes(benchmark, block_bytes):
+        docs = docs if left is None else save(docs.sparkSession, left, "documents-without-leaks")
+        left = docs.where(F.size(leaked_items(F.col("text"), docs.sparkSession, index)) == 0)
+    return left
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.text_arrays import LOWER, TextBlock, small_batches, text_blocks
 
-#: Labelled texts per language that training expects to read, and most languages it tells apart.
-TEXTS_PER_LANGUAGE, MAX_LANGUAGES = 800, 500
+#: Labelled texts per language that training expects to read.
+TEXTS_PER_LANGUAGE = 800
 
 #: Scores below this are rejections: the text is more likely not in the predicted language.
 MIN_SCORE = 0.5
@@ -107,14 +107,13 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     """Fit a model on (doc_id, text, lang); rows with a null are skipped.
 
     Reads about `texts_per_language` whole texts of each language, chosen by a
-    hash of doc_id, and of the MAX_LANGUAGES most frequent languages only.
+    hash of doc_id.
     Every sixth of them sets the temperature instead of the embeddings.
     Without labelled rows the model knows no language.
     """
     small_batches(labelled.sparkSession)
     labelled = labelled.select("doc_id", "text", "lang").dropna()
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n"))
-             .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0)), np.zeros(0), 1.0)

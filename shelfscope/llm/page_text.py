@@ -27,7 +27,7 @@ TEMPLATE_PAGES = 10
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|textarea|select|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|iframe|textarea|select|svg|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>[^"'>]*(?:"[^"]*"[^"'>]*|'[^']*'[^"'>]*)*)>"""
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 
@@ -52,12 +52,16 @@ CONTAINERS = frozenset("div section ul ol dl table figure details".split())
 #: Elements that are never part of the article.
 ASIDE = frozenset("head nav footer aside form button dialog menu".split())
 
-#: Words in a class, id or role that tell the same.
+#: Names that tell the same as a class, id or role, alone or joined to each other and to PLACE_WORDS.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related respond share "
     "sidebar social sponsor sponsored subscribe widget".split())
 
+#: What such names are joined to without a change of meaning: "site-footer", "comment-list", "ad-slot-top".
+PLACE_WORDS = frozenset("area bar block bottom box buttons container inner items left links list main mobile outer page "
+                        "panel primary right secondary section site slot top unit wrap wrapper".split())
+
 
 @dataclass
 class Page:
@@ -74,10 +78,14 @@ class Page:
 
 
 def _set_aside(name: str, attributes: str, in_main: bool) -> bool:
+    """Whether an element's name, class, id or role sets it apart. An article or its page is never set apart by a class."""
     if name in ASIDE or (name == "header" and not in_main):
         return True
-    return any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", "".join(m).lower()))
-               for m in _ATTRIBUTE.findall(attributes)) if "=" in attributes and name not in ("html", "body") else False
+    if "=" not in attributes or name in MAIN or name in ("html", "body"):
+        return False
+    given = " ".join("".join(m) for m in _ATTRIBUTE.findall(attributes)).lower().split()
+    words = [set(re.split(r"[-_\d]+", token)) - {""} for token in given]
+    return any(own & ASIDE_WORDS and own <= ASIDE_WORDS | PLACE_WORDS for own in words)
 
 
 def read_page(html: str) -> Page:

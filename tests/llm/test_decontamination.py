@@ -29,6 +29,14 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_white_space_and_benchmark_blocks_do_not_matter(spark):
+    texts = [ITEMS[0][1].replace(" ", "  "), ITEMS[1][1].replace(". ", ".\n    "), "\t \n" + ITEMS[2][1], "no item", None]
+    docs, benchmark = table(spark, texts), spark.createDataFrame(ITEMS, "item_id long, text string")
+    for size in (8 << 20, 700):
+        assert sorted(map(tuple, find_leaks(docs, benchmark, size).collect())) == [(0, 0, 0), (1, 1, 0), (2, 2, 0)]
+        assert {r.doc_id for r in drop_leaking(docs, benchmark, size).collect()} == {3, 4}
+
+
 def found_in(texts, items):
     block, = text_blocks(pa.array(texts))
     return leaks_in_block(block, index_items(items))

@@ -16,6 +16,16 @@ def test_articles_lose_everything_around_them():
     assert text_of("") == "" and text_of("<script>x") == "" and text_of("a < b") == "a < b"
 
 
+def test_names_that_only_mention_an_aside_keep_their_text():
+    for name in ("elementor-widget", "post no-sidebar", "post comments-open", "menu-description"):
+        assert text_of(f"<article><div class='{name}'><p>Kept</p></div></article>") == "Kept", name
+        assert text_of(f"<div class='{name}'><p>Kept</p></div>") == "Kept", name
+    assert text_of("<article class='widget ad'><p>Kept</p></article>") == "Kept"
+    assert text_of("<p>a<svg-icon name=x></svg-icon> b<title-bar>c</title-bar><svg class=i>no</svg>") == "a b c"
+    for name in ("comments", "comment-list", "ad", "ad-slot-2", "site-footer", "cookie-notice", "post sidebar"):
+        assert text_of(f"<article><p>Kept</p><div class='{name}'><p>No</p></div></article>") == "Kept", name
+
+
 def test_subtrees_that_recur_on_a_host_are_template(spark):
     pages = [(i, f"https://Site.example/{i}", f"<body><div><p>Same on every page</p></div><div><p>Own text {i}</p></div>",
               "x", "y") for i in range(30)]
