@@ -263,8 +263,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = save(spark, groups.join(partnered(groups), "token", "left_semi"), "shingle-tokens")
     found = save(spark, backward_tokens(docs, similarity, bit_map(groups, "class")), "shingle-backwards")
     backwards = found.select("class", F.explode("tokens").alias("token"))
-    backwards = save(spark, backwards.join(partnered(backwards), "token", "left_semi")
-                     .groupBy("class").agg(F.collect_set("token").alias("tokens")), "shingle-backwards")
+    shared = maybe_in_map(F.col("token"), spark, bit_map(partnered(backwards), "token"))
+    backwards = save(spark, backwards.where(shared).groupBy("class").agg(F.collect_set("token").alias("tokens")),
+                     "shingle-backwards")
     groups = save(spark, groups.join(found.join(backwards, "class", "left_semi").select("class", *PARITY), "class"),
                   "shingle-groups")
 
