@@ -48,8 +48,9 @@ def holdout_split(members: DataFrame, seed: int = FOREST_SEED,
 
 
 def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-                    max_depth: int = FOREST_MAX_DEPTH) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
+                    max_depth: int = FOREST_MAX_DEPTH,
+                    inputs: tuple[str, ...] = MODEL_FEATURES) -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, seed=seed,
         maxDepth=max_depth, featureSubsetStrategy="sqrt", impurity="gini",
@@ -63,9 +64,15 @@ def fit_forest(train: DataFrame, **params) -> PipelineModel:
     partitions, and with them the trees, then depend on the data and the
     session's shuffle partitions alone."""
     labelled = train.withColumn("label", F.col("buy_or_not").cast("double"))
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = labelled.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    return forest_pipeline(**params).fit(spread)
+    return forest_pipeline(**params).fit(spread_by_member(labelled))
+
+
+def spread_by_member(rows: DataFrame, rows_each: int = 1) -> DataFrame:
+    """Deal rows to all shuffle partitions by user_id, or to as many as get `rows_each` of them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows_each > 1:
+        partitions = min(partitions, 1 + rows.count() // rows_each)
+    return rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")
 
 
 def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:

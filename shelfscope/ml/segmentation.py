@@ -58,12 +58,13 @@ class UnsettledClustering(RuntimeError):
 
 
 def fit_kmeans(features: DataFrame, k: int = KMEANS_K, seed: int = KMEANS_SEED,
-               max_iter: int = KMEANS_MAX_ITER, attempts: int = 5) -> KMeansModel:
+               max_iter: int = KMEANS_MAX_ITER, attempts: int = 5,
+               inputs: tuple[str, ...] = FEATURES) -> KMeansModel:
     """Euclidean k-means run to a settled clustering (tolerance 0: stop only
     when no centre moves). A fit that has not settled after `max_iter` rounds,
     or leaves a cluster empty although there are at least k distinct points, is
     repeated with the next seed; if none of `attempts` fits will do, this fails."""
-    data = assemble(features)
+    data = assemble(features, inputs)
     distinct_points = None
     for attempt in range(attempts):
         model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
@@ -74,7 +75,7 @@ def fit_kmeans(features: DataFrame, k: int = KMEANS_K, seed: int = KMEANS_SEED,
         if sum(1 for size in used if size > 0) >= k:
             return model
         if distinct_points is None:
-            distinct_points = features.select(*FEATURES).distinct().count()
+            distinct_points = features.select(*inputs).distinct().count()
         if distinct_points < k:
             return model
     raise UnsettledClustering(f"no settled clustering into {k} groups in {attempts} fits of {max_iter} rounds")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +25,13 @@ def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def data_version(spark: SparkSession, source: str) -> int | None:
-    """A number that changes when a file of the folder's tables is added, removed or rewritten."""
-    files = [spark.read.parquet(table_path(source, name)).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
-        for name in SCHEMAS]
-    return reduce(DataFrame.union, files).distinct().agg(F.bit_xor("file")).first()[0]
+    """A number that changes when a file of the folder's tables is added, removed or rewritten.
+
+    Reads one row for each file and none of its content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(source, name) for name in SCHEMAS]))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 class Tables:
