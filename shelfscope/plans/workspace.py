@@ -12,7 +12,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,6 +58,16 @@ def save(spark: SparkSession, df: DataFrame, name: str,
     return written.select(*df.columns)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 @contextmanager
 def cached(df: DataFrame):
     """Keep `df` in executor memory (spilling to disk) while a job reads it

@@ -7,12 +7,17 @@ a quarantine table with a reason instead of dropping them silently.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.plans.workspace import read_if_present
 from shelfscope.sources.schemas import SCHEMAS, check_schema
 
+#: Buckets of a new member table. A merge rewrites whole buckets.
+PROFILE_BUCKETS = 64
+
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet at `path`, rejecting it unless it has table `name`'s declared
@@ -32,12 +37,8 @@ def write_partitions(df: DataFrame, target: str, partition: str) -> None:
 
 def quarantine_new(rows: DataFrame, quarantine: str) -> None:
     """Append the rows that `quarantine` doesn't hold yet, so that a rerun adds none."""
-    try:
-        known = rows.sparkSession.read.parquet(quarantine)
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-    else:
+    known = read_if_present(rows.sparkSession, quarantine)
+    if known is not None:
         rows = rows.exceptAll(known.select(*rows.columns))
     rows.write.mode("append").parquet(quarantine)
 
@@ -106,46 +107,43 @@ def catalogue(products: DataFrame, classes: DataFrame, drink_tags: DataFrame,
                     "small_vol_tag"))
 
 
-def merge_member_profiles(spark: SparkSession, batch: DataFrame, target: str) -> str:
+def merge_member_profiles(spark: SparkSession, batch: DataFrame, target: str, buckets: int = PROFILE_BUCKETS) -> None:
     """Upsert a batch of member profiles into the member table at `target`.
 
-    The table is kept as numbered versions (`target/version=N`); a merge
-    writes version N+1 as the previous version without the batch's members
-    plus the batch, one row per user_id. Readers take the highest version.
-    Merging the same batch again yields the same rows. Returns the folder of
-    the new version.
+    Members are dealt to buckets by a hash of their id. A merge reads and
+    rewrites only the buckets that the batch touches, each as its rows without
+    the batch's members plus the batch, one row per user_id. The new buckets
+    count from the moment `target/merges` lists them, all at once, so a reader
+    never sees half a merge. Merging a batch again yields the same rows.
+    `buckets` holds for a new table; one that exists keeps its own number.
     """
-    current = latest_version(spark, target)
-    incoming = batch.select(*SCHEMAS["user_tags"].fieldNames()).dropDuplicates(["user_id"])
-    if current is None:
-        merged, version = incoming, 1
-    else:
-        previous = read_version(spark, target, current)
+    merges = read_if_present(spark, f"{target}/merges")
+    number = 0
+    if merges is not None:
+        number, buckets = merges.agg(F.max("number") + 1, F.max("buckets")).first()
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    incoming = (batch.select(*SCHEMAS["user_tags"].fieldNames()).dropDuplicates(["user_id"])
+                .withColumn("bucket", bucket))
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    merged = incoming
+    current = _bucket_folders(merges, touched) if merges is not None else []
+    if current:
+        previous = spark.read.schema(SCHEMAS["user_tags"]).parquet(*current).withColumn("bucket", bucket)
         merged = previous.join(incoming, "user_id", "left_anti").unionByName(incoming)
-        version = current + 1
-    path = f"{target}/version={version}"
-    merged.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def latest_version(spark: SparkSession, target: str) -> int | None:
-    try:
-        versions = spark.read.parquet(target).select("version").distinct()
-    except Exception as exc:  # no table yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    top = versions.agg(F.max("version")).first()[0]
-    return None if top is None else int(top)
+    folder = f"merge-{uuid.uuid4().hex}"
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{target}/{folder}")
+    (spark.createDataFrame([(number, buckets, b, f"{target}/{folder}/bucket={b}") for b in touched],
+                           "number long, buckets int, bucket int, path string")
+     .coalesce(1).write.mode("append").parquet(f"{target}/merges"))
 
 
-def read_version(spark: SparkSession, target: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{target}/version={version}")
+def _bucket_folders(merges: DataFrame, buckets: list[int] | None = None) -> list[str]:
+    """Where the current rows of each bucket are, or of some buckets."""
+    latest = merges.groupBy("bucket").agg(F.max_by("path", "number").alias("path"))
+    return [r.path for r in latest.collect() if buckets is None or r.bucket in set(buckets)]
 
 
 def read_member_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current member table: its highest version."""
-    version = latest_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(target)
-    return read_version(spark, target, version)
+    """The current member table: the latest rows of every bucket."""
+    folders = _bucket_folders(spark.read.parquet(f"{target}/merges"))
+    return spark.read.schema(SCHEMAS["user_tags"]).parquet(*folders) if folders else spark.createDataFrame([], SCHEMAS["user_tags"])

@@ -4,15 +4,19 @@ Aggregating streams run in update mode and hand each micro-batch's changed
 rows to `changelog_writer`, which appends them under their batch id. A
 replayed batch (after a failure) appends the same rows under the same id,
 so `read_latest`, which keeps for each key the row of the highest batch
-id, yields the same table whether or not a batch was replayed.
+id, yields the same table whether or not a batch was replayed. `compact`
+keeps the log short for readers.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shelfscope.plans.workspace import read_if_present
 from shelfscope.sources.schemas import SCHEMAS
 
 
@@ -29,22 +33,64 @@ def changelog_writer(path: str):
     """foreachBatch function appending a batch's rows under batch_id=<id>."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy("batch_id").parquet(path))
+         .write.mode("append").partitionBy("batch_id").parquet(f"{path}/changes"))
     return write
 
 
+def _log(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame | None, DataFrame]:
+    """The last snapshot, if there is one, and the changes since."""
+    full = StructType(schema.fields + [StructField("batch_id", LongType())])
+    changes = spark.read.schema(full).parquet(f"{path}/changes")
+    made = read_if_present(spark, f"{path}/snapshots")
+    if made is None:
+        return None, changes
+    last = made.agg(F.max(F.struct("batch_id", "folder")).alias("last")).first().last
+    return spark.read.schema(full).parquet(f"{path}/{last.folder}"), changes.where(F.col("batch_id") > last.batch_id)
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    return (log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"), F.max("batch_id").alias("batch_id"))
+            .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], "batch_id"))
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[str],
                 schema: StructType) -> DataFrame:
     """Current value of every key: its row from the highest batch id.
 
-    `schema` is the schema of the streamed rows; with it an empty log (no
-    batch changed anything yet) reads as an empty table.
+    Reads the last snapshot and the changes since. `schema` is the schema of
+    the streamed rows; with it an empty log (no batch changed anything yet)
+    reads as an empty table.
     """
-    full = StructType(schema.fields + [StructField("batch_id", LongType())])
-    log = spark.read.schema(full).parquet(path)
-    return (log.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-            .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
+    snapshot, changes = _log(spark, path, schema)
+    log = changes if snapshot is None else snapshot.unionByName(changes)
+    return _latest(log, keys).select(*keys, *values)
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> bool:
+    """Write a snapshot once the changes since the last one outnumber its rows; tells whether it did.
+
+    So reading costs at most two rows a key, and each change is rewritten a
+    few times at most. Call it between runs of the stream, when no batch can be
+    replayed. A snapshot counts from the moment it is listed in `snapshots`;
+    one that a stop leaves half written is never read.
+    """
+    snapshot, changes = _log(spark, path, schema)
+    many, last = changes.agg(F.count("*"), F.max("batch_id")).first()
+    if many <= (0 if snapshot is None else snapshot.count()):
+        return False
+    folder = f"snapshot-{uuid.uuid4().hex}"
+    log = changes if snapshot is None else snapshot.unionByName(changes)
+    _latest(log, keys).write.parquet(f"{path}/{folder}")
+    (spark.createDataFrame([(last, folder)], "batch_id long, folder string").coalesce(1)
+     .write.mode("append").parquet(f"{path}/snapshots"))
+    return True
+
+
+def keep_latest(query_builder, checkpoint: str, path: str, keys: list[str], rows: DataFrame) -> None:
+    """Run an update-mode stream of `rows` into the change log at `path`, then compact the log."""
+    run_available(query_builder.foreachBatch(changelog_writer(path)), checkpoint)
+    compact(rows.sparkSession, path, keys, rows.schema)
 
 
 def run_available(query_builder, checkpoint: str):

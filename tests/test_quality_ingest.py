@@ -72,3 +72,18 @@ def test_member_merge_upserts_and_is_idempotent(spark, scratch):
     ingest.merge_member_profiles(spark, second, target)
     assert sorted(ingest.read_member_table(spark, target).collect()) == once
     assert [(r.user_id, r.gender, r.age) for r in once] == [(1, 1, 20), (2, 9, 31), (3, None, -4)]
+
+
+def test_a_small_merge_rewrites_only_its_buckets(spark, scratch):
+    target = os.path.join(scratch, "members")
+    schema = "user_id long, gender int, age int, udtday date"
+    ingest.merge_member_profiles(spark, spark.createDataFrame([(k, 1, k, None) for k in range(200)], schema), target, 16)
+    ingest.merge_member_profiles(spark, spark.createDataFrame([(7, 2, 70, None), (7, 2, 70, None)], schema), target)
+    merges = [r.number for r in spark.read.parquet(f"{target}/merges").collect()]
+    assert sorted(merges) == [0] * 16 + [1]
+    rows = {r.user_id: r.age for r in ingest.read_member_table(spark, target).collect()}
+    assert rows == {k: 70 if k == 7 else k for k in range(200)}
+
+    # A merge that stopped before it was listed is not read.
+    spark.createDataFrame([(7, 9, 9, None)], schema).write.parquet(f"{target}/merge-stopped/bucket=0")
+    assert len(ingest.read_member_table(spark, target).collect()) == 200

@@ -3,13 +3,14 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.config import CUSTOMER_SCOPE
 from shelfscope.operators import members
 from shelfscope.operators.sales import scoped_lines
 from shelfscope.sources.schemas import SCHEMAS
 from shelfscope.sources.tables import Tables
-from shelfscope.streaming import incremental, jobs
+from shelfscope.streaming import incremental, io, jobs
 from tests.golden import GOLDEN, write_golden
 from tests.helpers import ts
 
@@ -120,3 +121,19 @@ def test_deliveries_merge_in_any_order_and_after_a_stop(spark, scratch, sf001):
     incremental.fold_day(spark, tables, whole, day)
     assert sorted(incremental.current_features(spark, tables, whole).collect()) == merged
     assert sum(r.pv for r in merged) > 0 and sum(r.trx_all for r in merged) > 0
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    path = os.path.join(scratch, "log")
+    schema = StructType.fromDDL("k long, v long")
+    write, expected = io.changelog_writer(path), {}
+    snapshots = []
+    for batch in range(6):
+        rows = [(k, 10 * batch + k) for k in range(batch % 3 + 1)]
+        expected.update(rows)
+        write(spark.createDataFrame(rows, schema), batch)
+        snapshots.append(io.compact(spark, path, ["k"], schema))
+        # A snapshot that a stop left unlisted changes nothing.
+        spark.createDataFrame([(0, -1, 99)], "k long, v long, batch_id long").write.mode("append").parquet(f"{path}/snapshot-stopped")
+        assert {r.k: r.v for r in io.read_latest(spark, path, ["k"], ["v"], schema).collect()} == expected
+    assert snapshots[0] and not all(snapshots)
