@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import cached_property
 from math import inf
@@ -29,8 +30,9 @@ from sentencepiece import sentencepiece_model_pb2
 
 BLANK = "▁"
 
-#: Strings between blanks that a Python worker remembers before it starts afresh.
-REMEMBERED_STRINGS = 300_000
+#: Memory for strings between blanks and their ids, after which a Python worker starts afresh, and what each entry costs
+#: besides its content.
+REMEMBERED_BYTES, ENTRY_BYTES = 128 << 20, 200
 
 #: Texts encoded at once.
 TEXTS_AT_ONCE = 500
@@ -80,10 +82,11 @@ class Encoder:
         self.letters = {piece for piece in model.ids if len(piece) == 1}
         self.automaton = ahocorasick.Automaton()
         for piece in model.ids:
-            self.automaton.add_word(piece, (len(piece), model.scores[piece], piece))
+            self.automaton.add_word(piece, (len(piece) - 1, model.scores[piece], piece))
         self.automaton.make_automaton()
         self.unknown = min(model.scores.values()) - UNKNOWN_PENALTY
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self._edges: dict[str, tuple[list, list]] = {}
         self._apart: dict[tuple[str, str], bool] = {}
 
@@ -136,25 +139,27 @@ class Encoder:
     def segment(self, text: str) -> list[str]:
         """The best pieces of a string of known letters, in one pass over it."""
         merges, known = self.model.merges, self._apart
-        best = [0.0] + [-inf] * len(text)
-        ending: list[str] = [""] * (len(text) + 1)
-        for last, (size, score, piece) in self.automaton.iter(text):
-            start = last + 1 - size
-            score += best[start]
-            if score > best[last + 1]:
+        # What is known of the text before each letter; the last place stands for the empty start.
+        best, ending = [-inf] * len(text) + [0.0], [""] * (len(text) + 1)
+        for last, (others, score, piece) in self.automaton.iter(text):
+            before = last - others - 1
+            score += best[before]
+            if score > best[last]:
                 if merges:
-                    apart = known.get((ending[start], piece))
-                    if not (self.apart(ending[start], piece) if apart is None else apart):
+                    pair = (ending[before], piece)
+                    if not (known[pair] if pair in known else self.apart(*pair)):
                         continue
-                best[last + 1], ending[last + 1] = score, piece
-        out, end = [], len(text)
-        while end:
-            out.append(ending[end])
-            end -= len(ending[end])
+                best[last], ending[last] = score, piece
+        out, last = [], len(text) - 1
+        while last >= 0:
+            out.append(ending[last])
+            last -= len(ending[last])
         return out[::-1]
 
     def encode(self, string: str) -> list[int]:
         """Ids of one string; letters without a piece become the ids of their bytes."""
+        if self.letters.issuperset(string):
+            return [self.model.ids[piece] for piece in self.segment(string)]
         ids, start = [], 0
         for at, letter in enumerate(string + "\0"):
             if letter not in self.letters:
@@ -181,15 +186,19 @@ class Encoder:
         lists = pc.split_pattern(texts.fill_null(""), " ")
         coded = lists.flatten().dictionary_encode()
         strings = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED_STRINGS:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
             self._apart.clear()
+            self.known_bytes = 0
+        parts = []
         for string in strings:
-            if string not in self.known:
-                self.known[string] = np.array(self.encode(BLANK + string), dtype=np.int32)
-        parts = [self.known[string] for string in strings]
-        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
-        flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int32)
+            ids = self.known.get(string)
+            if ids is None:
+                ids = self.known[string] = array("i", self.encode(BLANK + string)).tobytes()
+                self.known_bytes += ENTRY_BYTES + len(string) + len(ids)
+            parts.append(ids)
+        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
+        flat = np.frombuffer(b"".join(parts), dtype=np.int32)
         string_of = coded.indices.to_numpy()
         length = sizes[string_of]
         counts = np.r_[0, np.cumsum(length)]
