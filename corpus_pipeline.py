@@ -51,7 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the last one's result."""
+    """Apply all stages to the documents table; returns (doc_id, n_pieces, piece_ids) of those that are left.
+
+    A null text, and one without a letter, has no recognised language, so it
+    goes. Repeated rows of one doc_id stay or go together; of different ids
+    with equal or similar texts the smallest stays. Other columns are carried
+    to the last stage. An empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = save(spark, stage(spark, docs, sf_dir), "corpus")
