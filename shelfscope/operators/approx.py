@@ -73,17 +73,21 @@ def approx_basket_quantiles(values: DataFrame, accuracy: int = 100_000) -> DataF
                                             enumerate(("p25", "p50", "p75", "p90"))]))
 
 
-def frequent_products(lines: DataFrame, support: float = 0.01) -> DataFrame:
-    """Products on at least `support` of the distinct receipts of `lines`.
+def product_receipts(lines: DataFrame) -> DataFrame:
+    """(product_id, receipts): distinct receipts with each product; under a NULL product_id, all receipts.
 
     One pass: the lines arrive partitioned by receipt, each receipt becomes its
     set of products and an empty product that counts the receipts themselves,
     and tasks add up their counts before the only shuffle, which carries one
     number per product and task. The counts have no error.
     """
-    counts = (receipt_baskets(lines)
-              .select(F.explode(F.array_append("products", F.lit(None).cast("bigint"))).alias("product_id"))
-              .groupBy("product_id").agg(F.count(F.lit(1)).alias("receipts")))
+    return (receipt_baskets(lines)
+            .select(F.explode(F.array_append("products", F.lit(None).cast("bigint"))).alias("product_id"))
+            .groupBy("product_id").agg(F.count(F.lit(1)).alias("receipts")))
+
+
+def frequent_products(counts: DataFrame, support: float = 0.01) -> DataFrame:
+    """Products on at least `support` of all receipts, from the written result of `product_receipts`, which is read twice."""
     total = counts.where("product_id IS NULL").select("receipts").scalar()
     return (counts.where(F.col("product_id").isNotNull() & (F.col("receipts") >= total * support))
             .select("product_id", F.col("receipts").cast("double").alias("receipts_estimate")))

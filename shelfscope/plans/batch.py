@@ -148,7 +148,8 @@ def approx_basket_quantiles(spark: SparkSession, source: str,
 
 def approx_frequent_products(spark: SparkSession, source: str,
                              scope: Scope = PRODUCT_SCOPE, support: float = 0.01) -> DataFrame:
-    return approx.frequent_products(scoped_lines(Tables(spark, source), scope), support)
+    counts = save(spark, approx.product_receipts(scoped_lines(Tables(spark, source), scope)), "product_receipts")
+    return approx.frequent_products(counts, support)
 
 
 def ingest_receipts(spark: SparkSession, source: str) -> DataFrame:
