@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,36 @@ def test_scoped_lines_stream_matches_batch_when_lines_come_first(spark, scratch)
     assert sorted(counts.collect()) == sorted(members.member_purchase_counts(expected).collect())
 
 
+class _State:
+    """Stands in for Spark's state of one key."""
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def _arrive(state, *rows):
+    frame = pd.DataFrame(rows, columns=["receipt", "line"], dtype=object)
+    return [line for out in jobs._match_lines((7,), iter([frame]), state) for line in out["line"]]
+
+
+def test_lines_leave_the_state_once_their_receipt_arrives():
+    state = _State()
+    assert _arrive(state, (None, "a"), (None, "a")) == []
+    assert state.get == (None, ["a", "a"])
+    assert _arrive(state, ("", None)) == []          # out of scope: lines go, the verdict stays
+    assert state.get == ("", [])
+    assert _arrive(state, (None, "b"), ("", None)) == []
+    assert state.get == ("", [])
+
+    state = _State()
+    assert _arrive(state, (None, "a")) == []
+    assert _arrive(state, ("r", None), (None, "b"), ("r", None)) == ["a", "b"]
+    assert state.get == ("r", [])
+    assert _arrive(state, ("r", None)) == []         # a repeated upload
+    assert _arrive(state, (None, "c")) == ["c"]      # a late line
+
+
 def test_hourly_receipts_count_repeats_once(spark, scratch):
     landing, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     t = ts("2019-07-22 10:15:00")
