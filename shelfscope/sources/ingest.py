@@ -18,6 +18,9 @@ from shelfscope.sources.schemas import SCHEMAS, check_schema
 #: Buckets of a new member table. A merge rewrites whole buckets.
 PROFILE_BUCKETS = 64
 
+#: Reason given for a line that leaves the quarantine.
+RELEASED = "receipt_arrived"
+
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet at `path`, rejecting it unless it has table `name`'s declared
@@ -78,11 +81,33 @@ def match_lines(items: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataF
 def ingest_receipt_items(spark: SparkSession, items_source: str, receipts_source: str,
                          target: str, quarantine: str) -> None:
     """Receipt lines with their sale_date, partitioned by it; lines whose
-    receipt is missing go to `quarantine` with a reason."""
+    receipt is missing go to `quarantine` with a reason.
+
+    Once a later run over the same lines finds their receipt and writes them,
+    they no longer count as quarantined: `read_quarantined_lines` returns those
+    that still wait. A line that is not among this run's lines stays there.
+    """
     matched, orphans = match_lines(read_declared(spark, items_source, "receipt_item"),
                                    read_declared(spark, receipts_source, "receipts"))
     write_partitions(matched, target, "sale_date")
-    quarantine_new(orphans, quarantine)
+    if read_if_present(spark, quarantine) is not None:
+        waiting = read_quarantined_lines(spark, quarantine)
+        written = matched.join(waiting.select("receipt_id"), "receipt_id", "left_semi")
+        lines = [c for c in waiting.columns if c != "reason"]
+        released = waiting.select(lines).intersectAll(written.select(lines)).withColumn("reason", F.lit(RELEASED))
+        orphans = orphans.exceptAll(waiting.select(*orphans.columns)).unionByName(released)
+    orphans.write.mode("append").parquet(quarantine)
+
+
+def read_quarantined_lines(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The lines that still wait for their receipt.
+
+    The quarantine is only ever appended to: a line that leaves it is written
+    again as released, and each such row cancels one that was quarantined.
+    """
+    rows = spark.read.parquet(quarantine)
+    released = rows.where(F.col("reason") == RELEASED).withColumn("reason", F.lit("orphan_receipt"))
+    return rows.where(F.col("reason") != RELEASED).exceptAll(released)
 
 
 def with_view_date(telemetry: DataFrame) -> DataFrame:

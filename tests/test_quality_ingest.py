@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfscope.operators import quality_sql
 from shelfscope.plans import batch
 from shelfscope.sources import ingest
-from shelfscope.sources.schemas import SchemaMismatch
-from tests.helpers import assert_matches_sql, d
+from shelfscope.sources.schemas import SCHEMAS, SchemaMismatch
+from tests.helpers import assert_matches_sql, d, money, ts
 
 ORACLE_CASES = [
     ("input_validation_report", quality_sql.INPUT_VALIDATION_REPORT_SQL),
@@ -53,6 +53,22 @@ def test_line_ingest_law(spark, sf001, scratch):
     assert quarantined.where("reason <> 'orphan_receipt'").count() == 0
 
 
+def test_lines_leave_the_quarantine_when_their_receipt_arrives(spark, scratch):
+    t = ts("2019-07-22 10:00:00")
+    lines = [(1, 5, 1, None, money("2.00"), 0), (2, 5, 1, None, money("2.00"), 0), (2, 5, 1, None, money("2.00"), 0),
+             (3, 6, None, None, money("1.00"), None)]
+    receipts = [(1, 9, 4, t, t), (2, 9, 4, t, t), (2, 9, 4, t, t)]
+    items, target, quarantine = f"{scratch}/items", f"{scratch}/t", f"{scratch}/q"
+    spark.createDataFrame(lines, SCHEMAS["receipt_item"]).write.parquet(items)
+    other_items = f"{scratch}/other"
+    spark.createDataFrame(lines[:1], SCHEMAS["receipt_item"]).write.parquet(other_items)
+    for source_lines, known, waiting in ((items, 1, [2, 2, 3]), (other_items, 3, [2, 2, 3]), (items, 3, [3]), (items, 3, [3])):
+        source = f"{scratch}/receipts-{known}"
+        spark.createDataFrame(receipts[:known], SCHEMAS["receipts"]).write.mode("ignore").parquet(source)
+        ingest.ingest_receipt_items(spark, source_lines, source, target, quarantine)
+        assert sorted(r.receipt_id for r in ingest.read_quarantined_lines(spark, quarantine).collect()) == waiting
+
+
 def test_declared_schema_is_enforced(spark, scratch):
     bad = f"{scratch}/bad"
     spark.range(3).withColumnRenamed("id", "receipt_id").write.parquet(bad)
