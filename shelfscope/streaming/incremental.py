@@ -119,6 +119,11 @@ def _day_facts(day_view: Tables, scope: Scope) -> DataFrame:
     return purchases.withColumn("n", F.lit(1).cast("long")).unionByName(views, allowMissingColumns=True)
 
 
+def _record(spark: SparkSession, state_dir: str, day: date | None, number: int, folder: str, digest: str | None) -> None:
+    (spark.createDataFrame([(day, number, folder, digest)], "day date, number long, fold string, fingerprint string")
+     .write.mode("append").parquet(f"{state_dir}/batches"))
+
+
 def fold(spark: SparkSession, delivery: Tables, state_dir: str, day: date,
          scope: Scope = CUSTOMER_SCOPE) -> bool:
     """Merge a delivery of one day into the state; False when it is a replay."""
@@ -128,8 +133,7 @@ def fold(spark: SparkSession, delivery: Tables, state_dir: str, day: date,
         return False
     number, folder = 0 if log is None else log.count(), uuid.uuid4().hex
     _day_facts(delivery, scope).write.parquet(f"{state_dir}/facts/fold={folder}")
-    (spark.createDataFrame([(day, number, folder, digest)], "day date, number long, fold string, fingerprint string")
-     .write.mode("append").parquet(f"{state_dir}/batches"))
+    _record(spark, state_dir, day, number, folder, digest)
     return True
 
 
@@ -139,16 +143,37 @@ def fold_day(spark: SparkSession, tables: Tables, state_dir: str, day: date,
     return fold(spark, day_tables(tables, day, arrived_by), state_dir, day, scope)
 
 
-def current_features(spark: SparkSession, tables: Tables, state_dir: str) -> DataFrame:
-    """The member table assembled from all recorded folds.
+def _merged_facts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every fact once, from the last compaction and the folds since.
 
     Of a receipt that several deliveries hold, the latest one's amount counts.
     """
-    log = _read_log(spark, state_dir).select("fold", "number")
-    facts = (spark.read.parquet(f"{state_dir}/facts").join(log, "fold")
-             .groupBy("user_id", "kind", "key", F.when(F.col("kind") == "v", F.col("ts")).alias("viewed"))
-             .agg(F.max(F.struct("number", "ts", "amount", "target")).alias("latest"), F.max("n").alias("n"))
-             .select("user_id", "kind", "key", "latest.*", "n"))
+    log = _read_log(spark, state_dir)
+    start = log.where(F.col("day").isNull()).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    recent = {r.fold: r.number for r in log.where(F.col("number") >= start).select("fold", "number").collect()}
+    folders = [f"{state_dir}/facts/fold={fold}" for fold in recent]
+    numbers = spark.createDataFrame(list(recent.items()), "fold string, number long")
+    return (spark.read.option("basePath", f"{state_dir}/facts").parquet(*folders).join(numbers, "fold")
+            .groupBy("user_id", "kind", "key", F.when(F.col("kind") == "v", F.col("ts")).alias("viewed"))
+            .agg(F.max(F.struct("number", "ts", "amount", "target")).alias("latest"), F.max("n").alias("n"))
+            .select("user_id", "kind", "key", "latest.ts", "latest.amount", "latest.target", "n"))
+
+
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Merge all recorded facts into one folder, which later reads start from.
+
+    The log names it as a fold without a day, so it counts from that moment or,
+    if the job stops before, not at all. Replays are still recognised. Run it
+    every few weeks of folds: a read then merges only the facts folded since.
+    """
+    number, folder = _read_log(spark, state_dir).count(), uuid.uuid4().hex
+    _merged_facts(spark, state_dir).write.parquet(f"{state_dir}/facts/fold={folder}")
+    _record(spark, state_dir, None, number, folder, None)
+
+
+def current_features(spark: SparkSession, tables: Tables, state_dir: str) -> DataFrame:
+    """The member table assembled from all recorded folds."""
+    facts = _merged_facts(spark, state_dir)
     purchases = count_facts(facts.where(F.col("kind") != "v"))
     visits = facts.where(F.col("kind") == "v").groupBy("user_id").agg(F.sum("n").alias("pv"))
     members = unique_members(tables.user_tags).select("user_id")

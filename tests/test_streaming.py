@@ -148,6 +148,13 @@ def test_deliveries_merge_in_any_order_and_after_a_stop(spark, scratch, sf001):
     assert incremental.fold_day(spark, tables, state, day)
     assert not incremental.fold(spark, early, state, day)  # an older delivery again
     assert sorted(incremental.current_features(spark, tables, state).collect()) == merged
+    incremental.compact(spark, state)
+    assert not incremental.fold(spark, late, state, day)   # still known as a replay
+    assert sorted(incremental.current_features(spark, tables, state).collect()) == merged
+    assert incremental.fold_day(spark, tables, state, incremental.window_days(CUSTOMER_SCOPE)[3])
+    two_days = sorted(incremental.current_features(spark, tables, state).collect())
+    incremental.compact(spark, state)
+    assert sorted(incremental.current_features(spark, tables, state).collect()) == two_days != merged
     whole = f"{scratch}/whole"
     incremental.fold_day(spark, tables, whole, day)
     assert sorted(incremental.current_features(spark, tables, whole).collect()) == merged
