@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.bit_maps import bit_map, in_map, with_spans
-from shelfscope.llm.text_arrays import TextBlock, prefix_hashes, small_batches, span_hashes, text_blocks
+from shelfscope.llm.text_arrays import TextBlock, small_batches, text_blocks, window_hashes
 from shelfscope.plans.workspace import save
 
 #: Length of the strings that may not repeat, and of the parts that anchor them.
@@ -42,14 +42,12 @@ _PLACE = np.uint64((1 << 26) - 1)
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of values[i:i + width] for every i that has so many."""
-    size = len(values) - width + 1
-    blocks = -(-len(values) // width)
-    padded = np.full(blocks * width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    padded[:len(values)] = values
-    table = padded.reshape(blocks, width)
-    forward = np.minimum.accumulate(table, axis=1).ravel()
-    backward = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(backward[:size], forward[width - 1:width - 1 + size])
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
 
 
 def segments(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,23 +56,22 @@ def segments(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     Of equally low parts the leftmost is the anchor, so a string that repeats
     nearby has its anchor elsewhere and lies in another segment.
     """
-    size = len(block.data)
-    if size < LENGTH:
+    if len(block.data) < LENGTH:
         return (np.zeros(0, dtype=np.int64),) * 4
-    at = np.arange(size - PART + 1)
-    hashes = span_hashes(prefix_hashes(block.data), at, at + PART)
-    ordered = (hashes & ~_PLACE) | (at.astype(np.uint64) & _PLACE)
-    places = (sliding_least(ordered, LENGTH - PART + 1) & _PLACE).astype(np.int64)
-    row = np.repeat(np.arange(len(block)), np.diff(block.starts))[:len(places)]
-    whole = at[:len(places)] + LENGTH <= block.starts[row + 1]
-    new = whole.copy()
-    new[1:] &= (places[1:] != places[:-1]) | ~whole[:-1]
-    last = whole.copy()
-    last[:-1] &= new[1:] | ~whole[1:]
+    hashes = window_hashes(block.data, PART)
+    ordered = (hashes & ~_PLACE) | (np.arange(len(hashes), dtype=np.uint64) & _PLACE)
+    places = sliding_least(ordered, LENGTH - PART + 1) & _PLACE
+    whole = np.ones(len(places), dtype=bool)
+    for end in block.starts[1:-1].tolist():
+        whole[max(end - LENGTH + 1, 0):end] = False
+    moved = places[1:] != places[:-1]
+    new, last = whole.copy(), whole.copy()
+    new[1:] &= moved | ~whole[:-1]
+    last[:-1] &= moved | ~whole[1:]
     begin = np.flatnonzero(new)
     # A place counts from the last multiple of 64 MB; it is within the string that it anchors.
-    place = begin + (places[begin] - begin) % (int(_PLACE) + 1)
-    return row[begin], hashes[place].view(np.int64), begin, np.flatnonzero(last) + LENGTH
+    place = begin + (places[begin].astype(np.int64) - begin) % (int(_PLACE) + 1)
+    return block.row_of(begin), hashes[place].view(np.int64), begin, np.flatnonzero(last) + LENGTH
 
 
 def anchor_counts(text: Column) -> Column:

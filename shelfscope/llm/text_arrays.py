@@ -113,6 +113,13 @@ def span_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed((sums[end] - sums[begin]) * power_table(_INVERSE, len(sums))[begin])
 
 
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash that `span_hashes` gives data[i:i + width], for every i that has so many bytes."""
+    sums = prefix_hashes(data)
+    count = len(sums) - width
+    return mixed((sums[width:] - sums[:count]) * power_table(_INVERSE, len(sums))[:count])
+
+
 def word_spans(block: TextBlock, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of every run without `separator` bytes; runs never reach across rows."""
     inside = np.zeros(len(block.data) + 1, dtype=bool)
