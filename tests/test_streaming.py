@@ -108,6 +108,19 @@ def test_lines_leave_the_state_once_their_receipt_arrives():
     assert _arrive(state, (None, "c")) == ["c"]      # a late line
 
 
+def test_receipts_of_a_group_are_paired_in_one_call():
+    def arrive(*rows):
+        frame = pd.DataFrame(rows, columns=["receipt_id", "receipt", "line"])
+        return [tuple(r) for out in jobs._match_group((0,), iter([frame[:2], frame[2:]]), state) for r in out.to_numpy()]
+
+    state = _State()
+    assert arrive((1, None, "a"), (2, "r2", None), (2, None, "b"), (3, "", None), (3, None, "c"), (2, None, "b")) == \
+        [(2, "r2", "b"), (2, "r2", "b")]
+    assert state.get == ({2: "r2", 3: ""}, {1: ["a"]})
+    assert arrive((1, "r1", None), (3, None, "d"), (2, "r2", None)) == [(1, "r1", "a")]
+    assert state.get == ({1: "r1", 2: "r2", 3: ""}, {})
+
+
 def test_hourly_receipts_count_repeats_once(spark, scratch):
     landing, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     t = ts("2019-07-22 10:15:00")
