@@ -62,14 +62,19 @@ def fit_forest(train: DataFrame, **params) -> PipelineModel:
     """Fit the forest. Tree building makes one pass over the training rows per
     tree level, so the rows are first spread over all tasks by user_id. The
     partitions, and with them the trees, then depend on the data and the
-    session's shuffle partitions alone."""
+    session's shuffle partitions and cores alone."""
     labelled = train.withColumn("label", F.col("buy_or_not").cast("double"))
     return forest_pipeline(**params).fit(spread_by_member(labelled))
 
 
 def spread_by_member(rows: DataFrame, rows_each: int = 1) -> DataFrame:
-    """Deal rows to all shuffle partitions by user_id, or to as many as get `rows_each` of them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Deal rows by user_id to at most two tasks a core, or to as many as get `rows_each` of them.
+
+    In each pass of a tree fit, every task sends the split statistics of all
+    nodes. More tasks would send more of them and end no sooner.
+    """
+    spark = rows.sparkSession
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     if rows_each > 1:
         partitions = min(partitions, 1 + rows.count() // rows_each)
     return rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")

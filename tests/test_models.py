@@ -24,6 +24,17 @@ def _planted_members(spark, n=400, seed=7):
     return spark.createDataFrame(rows, cols)
 
 
+def test_fit_uses_no_more_tasks_than_cores_can_use(spark):
+    """Each task of a fit sends statistics of every tree node."""
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for shuffles, tasks in ((10 * cores, 2 * cores), (cores, cores)):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+            assert P.spread_by_member(spark.range(100).toDF("user_id")).rdd.getNumPartitions() == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_forest_finds_planted_signal_and_reloads(spark, scratch):
     members = P.holdout_split(_planted_members(spark), seed=1234)
     train, test = members.where(~F.col("is_test")), members.where(F.col("is_test"))
