@@ -132,6 +132,19 @@ def test_hourly_receipts_count_repeats_once(spark, scratch):
         [(9, "2019-07-22 10:00:00", 2, 1)]
 
 
+def test_state_has_few_partitions_however_many_the_session_shuffles_to(spark, scratch):
+    _drop(spark, f"{scratch}/in", "receipts", [(1, 5, 9, ts("2019-07-22 10:15:00"), ts("2019-07-22 10:15:00"))])
+    before, many = spark.conf.get("spark.sql.shuffle.partitions"), 2 * spark.sparkContext.defaultParallelism + 5
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        assert jobs.hourly_shop_receipts_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt").count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(many)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(f"{scratch}/ckpt/state/0") if name.isdigit()]
+    assert len(partitions) == many - 5
+
+
 def test_incremental_features_equal_batch_with_replays_and_late_rows(spark, scratch):
     folder = write_golden(spark, f"{scratch}/golden")
     tables = Tables(spark, folder)
