@@ -22,6 +22,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfscope.plans.workspace import read_if_present
 from shelfscope.sources.schemas import SCHEMAS
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+#: State in RocksDB, whose batches write what they changed and whose memory is bounded for each executor.
+DISK_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None
                 ) -> DataFrame:
@@ -97,26 +106,36 @@ def keep_latest(query_builder, checkpoint: str, path: str, keys: list[str], rows
 
 
 @contextmanager
-def few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start meanwhile split their state into at most two partitions a core.
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start meanwhile keep their state on disk, in at most two partitions a core.
 
     Every batch loads and commits each partition's state store, however few rows
-    it has for it, so more partitions make every batch slower. A stream keeps the
-    number of its first start.
+    it has for it, so more partitions make every batch slower. Distinct sets grow
+    with the stream and would outgrow executor memory. A state store that the
+    session names is kept, and a stream goes on with the settings of its first start.
     """
-    setting, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set(setting, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+        settings |= DISK_STATE
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_available(rows: DataFrame, query_builder: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a stream of `rows` with the available-now trigger and wait until it has
     processed everything present at start. Progress lives in `checkpoint`,
     so a stopped run resumes where it left off."""
-    with few_state_partitions(rows.sparkSession):
+    with state_settings(rows.sparkSession):
         query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query

@@ -145,6 +145,21 @@ def test_state_has_few_partitions_however_many_the_session_shuffles_to(spark, sc
     assert len(partitions) == many - 5
 
 
+def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    with io.state_settings(spark):
+        assert spark.conf.get(setting).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get(setting, None) is None
+    own = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(setting, own)
+    try:
+        with io.state_settings(spark):
+            assert spark.conf.get(setting) == own
+        assert spark.conf.get(setting) == own
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_incremental_features_equal_batch_with_replays_and_late_rows(spark, scratch):
     folder = write_golden(spark, f"{scratch}/golden")
     tables = Tables(spark, folder)
