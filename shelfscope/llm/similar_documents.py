@@ -126,6 +126,15 @@ def class_tokens(text: Column, spark: SparkSession, similarity: Similarity, bits
     return found(text)
 
 
+def exploded(rows: DataFrame, column: str) -> DataFrame:
+    """A row for each element, none of them null, of an array column that a Python function makes.
+
+    For a plain `explode` Spark adds a filter on the array's size, for which
+    the function would run a second time on every text.
+    """
+    return rows.withColumn(column, F.explode_outer(column)).where(F.col(column).isNotNull())
+
+
 def partnered(tokens: DataFrame) -> DataFrame:
     """The tokens that at least two classes have."""
     return (tokens.groupBy("token").agg(F.min("class").alias("least"), F.max("class").alias("most"))
@@ -157,7 +166,7 @@ def chosen_classes(docs: DataFrame, similarity: Similarity, bits: np.ndarray,
                 rows.append([{"class": int(own[0]), "values": values(shingles).view(np.int64)}] if chosen else [])
         return pa.array(rows, pa.list_(kind))
 
-    return (docs.select(F.explode(found(F.col("text"))).alias("found")).select("found.*")
+    return (exploded(docs.select(found(F.col("text")).alias("found")), "found").select("found.*")
             .dropDuplicates(["class"]))
 
 
@@ -254,8 +263,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     spark = docs.sparkSession
     small_batches(spark)
-    tokens = (docs.select(class_tokens(F.col("text"), spark, similarity).alias("found"))
-              .select("found.class", F.explode("found.tokens").alias("token")))
+    tokens = exploded(docs.select(class_tokens(F.col("text"), spark, similarity).alias("found"))
+                      .select("found.class", F.col("found.tokens").alias("token")), "token")
     found = docs.select("doc_id", class_tokens(F.col("text"), spark, similarity,
                                                bit_map(partnered(tokens), "token")).alias("found"))
     classes = save(spark, found.select("doc_id", "found.*"), "shingle-classes")

@@ -1,9 +1,11 @@
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shelfscope.llm.similar_documents import Similarity, keep_first_of_groups, similar_groups
+from shelfscope.llm.similar_documents import Similarity, exploded, keep_first_of_groups, similar_groups
 from tests.llm.documents import ODD, WORD, sentences, table
 
 
@@ -47,3 +49,14 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5]
     assert keep_first_of_groups(docs.limit(0)).collect() == []
+
+
+def test_texts_pass_through_python_once(spark, capsys):
+    @F.arrow_udf("array<string>")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([text.split() for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    rows = exploded(table(spark, ["a b", "", "c"]).select(words("text").alias("token")), "token")
+    rows.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r.token for r in rows.collect()) == ["a", "b", "c"]
