@@ -121,6 +121,14 @@ def test_receipts_of_a_group_are_paired_in_one_call():
     assert state.get == ({1: "r1", 2: "r2", 3: ""}, {})
 
 
+def test_a_group_is_kept_as_bytes():
+    state = _State()
+    for rows, lines in (([(1, None, "a"), (2, "r2", None)], []), ([(1, "r1", None), (2, None, "b")], [(1, "r1", "a"), (2, "r2", "b")])):
+        frame = pd.DataFrame(rows, columns=["receipt_id", "receipt", "line"])
+        assert [tuple(r) for out in jobs._match_packed_group((0,), iter([frame]), state) for r in out.to_numpy()] == lines
+        assert [type(part) for part in state.get] == [bytes]
+
+
 def test_hourly_receipts_count_repeats_once(spark, scratch):
     landing, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     t = ts("2019-07-22 10:15:00")
