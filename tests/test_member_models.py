@@ -76,6 +76,19 @@ def test_no_member_is_scored_by_a_model_fitted_on_them(spark):
     assert metrics[2].accuracy == 0 and metrics[2].f1 == 0
 
 
+def test_models_of_all_folds_grow_in_the_same_passes(spark):
+    """Boosting takes hundreds of passes, so more folds must not bring more of them."""
+    inputs, jobs = model_rows(spark, [(k, int(k % 3 == 0)) for k in range(200)]), {}
+    try:
+        for folds in (2, 5):
+            spark.sparkContext.setJobGroup(f"boosting-{folds}", "made up for the test")
+            assert boosting.cross_validated(inputs, folds=folds, trees=2).count() == 200
+            jobs[folds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{folds}"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 6 <= jobs[5] <= jobs[2] + 2
+
+
 def test_one_label_is_predicted_if_there_is_no_other(spark):
     rows = boosting.cross_validated(model_rows(spark, [(k, 1) for k in range(40)]), trees=3).collect()
     assert {(r.probability, r.prediction) for r in rows} == {(1.0, 1)}
