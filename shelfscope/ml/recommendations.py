@@ -3,14 +3,14 @@
 Implicit-feedback matrix factorisation learns a vector for every member and
 product from who bought what on how many receipts. A member's list takes the
 best products by the product of both vectors, leaving out what the member has
-bought: the model is asked for as many more as the member has bought. Members
-with about equally many purchases are asked for together.
+bought. Blocks of members meet blocks of products, and products whose vectors
+are too short to reach a member's list are not scored for them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ RANK, ROUNDS, REGULARISATION = 16, 10, 0.1
 CONFIDENCE = 10.0
 TOP = 10
 
+#: The most members and products that meet in one group, and how many of them are scored at a time.
+CELL_MEMBERS, CELL_PRODUCTS = 100_000, 250_000
+CHUNK_MEMBERS, CHUNK_PRODUCTS, FIRST_PRODUCTS = 512, 4096, 64
+#: Room for rounding when a score is ruled out by the lengths of its vectors.
+ROUNDING = 1.0001
+FOUND = pa.schema([("member", pa.int32()), ("product", pa.int32()), ("score", pa.float64())])
+
 
 def purchases(lines: DataFrame) -> DataFrame:
     """(user_id, product_id, receipts): how many of the member's receipts hold the product."""
@@ -48,17 +55,72 @@ def fit_tastes(bought: DataFrame, seed: int = FOREST_SEED) -> ALSModel:
                userCol="member", itemCol="product", ratingCol="receipts").fit(bought)
 
 
+def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The taste vectors, one a row, and their lengths."""
+    vectors = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return vectors, np.linalg.norm(vectors, axis=1)
+
+
+def _best_of_cell(members: pa.Table, products: pa.Table, top: int) -> pa.Table:
+    """(member, product, score): the best of these products that each of these members has not bought.
+
+    Products come longest vector first. No score exceeds the product of both
+    lengths, so a member is done once that lies below the worst of a full list.
+    """
+    if not len(members) or not len(products):
+        return FOUND.empty_table()
+    vectors, lengths = _vectors(products)
+    order = np.argsort(-lengths, kind="stable")
+    ids, vectors, lengths = products["product"].to_numpy()[order], vectors[order], lengths[order]
+    by_id, found = np.argsort(ids), []
+    for start in range(0, len(members), CHUNK_MEMBERS):
+        some = members.slice(start, CHUNK_MEMBERS)
+        (tastes, reach), own = _vectors(some), some["own"].combine_chunks()
+        bought = own.flatten().to_numpy()
+        place = by_id[np.minimum(np.searchsorted(ids, bought, sorter=by_id), len(ids) - 1)]
+        known = ids[place] == bought
+        buyer, place = np.repeat(np.arange(len(some)), own.value_lengths().to_numpy())[known], place[known]
+        row, product, score = np.empty(0, int), np.empty(0, ids.dtype), np.empty(0, np.float32)
+        worst, first, width = np.full(len(some), -np.inf, np.float32), 0, FIRST_PRODUCTS
+        while first < len(ids):
+            hopeful = reach * lengths[first] * ROUNDING >= worst
+            if not hopeful.any():
+                break
+            scores = tastes[hopeful] @ vectors[first:first + width].T
+            here = (place >= first) & (place < first + width) & hopeful[buyer]
+            scores[(hopeful.cumsum() - 1)[buyer[here]], place[here] - first] = np.nan  # never at least the worst
+            r, c = np.nonzero(scores >= worst[hopeful, None])
+            row, product = np.append(row, np.flatnonzero(hopeful)[r]), np.append(product, ids[first + c])
+            score = np.append(score, scores[r, c])
+            best = np.lexsort((product, -score, row))
+            rank = np.arange(len(row)) - np.searchsorted(row[best], row[best])
+            best, rank = best[rank < top], rank[rank < top]
+            row, product, score = row[best], product[best], score[best]
+            worst[row[rank == top - 1]] = score[rank == top - 1]
+            first, width = first + width, min(2 * width, CHUNK_PRODUCTS)
+        found.append(pa.table([some["member"].to_numpy()[row], product, score.astype(float)], schema=FOUND))
+    return pa.concat_tables(found)
+
+
 def best_unbought(model: ALSModel, bought: DataFrame, top: int = TOP) -> DataFrame:
-    """(member, product, score): the `top` products of highest score that each member has not bought, or all there are."""
-    counts = bought.groupBy("member").agg(F.count("*").alias("n"))
-    counts = counts.select("member", F.ceil(F.log2("n")).cast("int").alias("size")).persist()
-    lists = []
-    for size in sorted(r.size_ for r in counts.select(F.col("size").alias("size_")).distinct().collect()):
-        ranked = model.recommendForUserSubset(counts.where(F.col("size") == size).select("member"), top + (1 << size))
-        lists.append(ranked.select("member", F.explode("recommendations").alias("r"))
-                     .select("member", "r.product", F.col("r.rating").cast("double").alias("score")))
-    counts.unpersist()
-    return reduce(DataFrame.union, lists).join(bought, ["member", "product"], "left_anti")
+    """(member, product, score): the products of highest score that each member has not bought.
+
+    Members and products are dealt to cells, so that every member meets every
+    product in one of them. A member has at most `top` rows from each cell, and
+    there is one for every CELL_PRODUCTS products.
+    """
+    members, products = model.userFactors.count(), model.itemFactors.count()
+    tasks = 4 * bought.sparkSession.sparkContext.defaultParallelism
+    across, down = 1 + max(members // CELL_MEMBERS, min(tasks, members // CHUNK_MEMBERS)), 1 + products // CELL_PRODUCTS
+    own = bought.groupBy("member").agg(F.collect_list("product").alias("own"))
+    tastes = model.userFactors.withColumnRenamed("id", "member").join(own, "member").select(
+        "member", "features", "own", F.pmod("member", F.lit(across)).alias("across"),
+        F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("down"))
+    offers = model.itemFactors.withColumnRenamed("id", "product").select(
+        "product", "features", F.pmod("product", F.lit(down)).alias("down"),
+        F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("across"))
+    left, right = (side.repartition(across * down, "across", "down").groupBy("across", "down") for side in (tastes, offers))
+    return left.cogroup(right).applyInArrow(lambda a, b: _best_of_cell(a, b, top), "member int, product int, score double")
 
 
 def recommendations(bought: DataFrame, top: int = TOP, seed: int = FOREST_SEED) -> DataFrame:

@@ -130,6 +130,27 @@ def test_recommendations(spark):
     assert recommendations.recommendations(table.limit(0)).count() == 0
 
 
+def test_best_products_are_exact_in_one_pass(spark, monkeypatch):
+    """Lists equal those of all scores, hold no more than was asked for, and one buyer of much costs no further pass."""
+    monkeypatch.setattr(recommendations, "FIRST_PRODUCTS", 4)
+    bought = [(u, p, 1.0 + (u + p) % 3) for u in range(70) for p in range(90) if (u * 31 + p * p) % (2 if u == 5 else 11) == 0]
+    pairs = spark.createDataFrame(bought, "member int, product int, receipts float").persist()
+    model = recommendations.fit_tastes(pairs)
+    users, items = ({r.id: np.array(r.features) for r in side.collect()} for side in (model.userFactors, model.itemFactors))
+    own = {(u, p) for u, p, _ in bought}
+    for products in (recommendations.CELL_PRODUCTS, 40):
+        monkeypatch.setattr(recommendations, "CELL_PRODUCTS", products)
+        found = defaultdict(list)
+        for r in recommendations.best_unbought(model, pairs, top=3).collect():
+            found[r.member].append(r.score)
+            assert (r.member, r.product) not in own and r.score == pytest.approx(users[r.member] @ items[r.product], abs=1e-5)
+        assert set(found) == set(users)
+        for user, scores in found.items():
+            expected = sorted((users[user] @ items[p] for p in items if (user, p) not in own), reverse=True)[:3]
+            assert sorted(scores, reverse=True)[:3] == pytest.approx(expected, abs=1e-5)
+            assert len(scores) == 3 * (1 + len(items) // products)
+
+
 def test_data_version_follows_files(spark, scratch):
     write_tables(spark, scratch, {name: [] for name in SCHEMAS})
     before = data_version(spark, scratch)
