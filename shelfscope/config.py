@@ -68,6 +68,9 @@ FOREST_MAX_DEPTH = 10
 # Memory each executor may spend on split statistics in one pass over the
 # rows; a larger budget grows more tree nodes per pass, so fewer passes.
 FOREST_MAX_MEMORY_MB = 1024
+# Tree nodes of training rows (rows times trees) that one fit keeps at a time;
+# a forest with more of them is grown in parts.
+FOREST_NODE_IDS = 300_000_000
 TEST_SHARE = 0.25
 KMEANS_K = 4
 KMEANS_SEED = 0

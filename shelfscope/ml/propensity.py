@@ -10,6 +10,9 @@ and the 49 importances come back to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,15 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import (
-    CATEGORIES, FOREST_MAX_DEPTH, FOREST_MAX_MEMORY_MB, FOREST_SEED, FOREST_TREES, TEST_SHARE,
-    category_column,
+    CATEGORIES, FOREST_MAX_DEPTH, FOREST_MAX_MEMORY_MB, FOREST_NODE_IDS, FOREST_SEED, FOREST_TREES,
+    TEST_SHARE, category_column,
 )
 from shelfscope.operators.members import CUSTOMER_FEATURE_COLUMNS
+from shelfscope.plans.workspace import cached
 
 MEMBER_TRAITS = tuple(c for c in CUSTOMER_FEATURE_COLUMNS
                       if c not in ("user_id", "buy_or_not", "amount_per_trx"))
 MODEL_FEATURES = (*MEMBER_TRAITS, *(category_column(c) for c in CATEGORIES), "amount_per_trx")
 _SPLIT_BUCKETS = 10_000
+#: Parts of a forest draw their samples from seeds this far apart; each task adds its number to the seed.
+_SEED_STEP = 1_000_003
 
 
 def model_inputs(features: DataFrame, category_receipts: DataFrame) -> DataFrame:
@@ -58,13 +64,28 @@ def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(train: DataFrame, **params) -> PipelineModel:
+def fit_forest(train: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED, **params) -> PipelineModel:
     """Fit the forest. Tree building makes one pass over the training rows per
     tree level, so the rows are first spread over all tasks by user_id. The
     partitions, and with them the trees, then depend on the data and the
-    session's shuffle partitions and cores alone."""
-    labelled = train.withColumn("label", F.col("buy_or_not").cast("double"))
-    return forest_pipeline(**params).fit(spread_by_member(labelled))
+    session's shuffle partitions and cores alone.
+
+    In each pass the fit keeps the node of every row in every tree. With many
+    rows the trees are therefore grown in several parts, one stage of the
+    model each, so that these nodes stay in memory."""
+    assembler = forest_pipeline(**params).getStages()[0]
+    labelled = spread_by_member(train.withColumn("label", F.col("buy_or_not").cast("double")))
+    with cached(assembler.transform(labelled).select("label", "features")) as rows:
+        parts = min(trees, 1 + trees * rows.count() // FOREST_NODE_IDS)
+        forests = []
+        for part in range(parts):
+            forest = forest_pipeline(trees * (part + 1) // parts - trees * part // parts, seed + part * _SEED_STEP,
+                                     **params).getStages()[-1]
+            if part:
+                forest.setRawPredictionCol(f"rawPrediction_{part}").setProbabilityCol(f"probability_{part}")
+                forest.setPredictionCol(f"prediction_{part}")
+            forests.append(forest.fit(rows))
+    return PipelineModel([assembler, *forests])
 
 
 def spread_by_member(rows: DataFrame, rows_each: int = 1) -> DataFrame:
@@ -82,17 +103,18 @@ def spread_by_member(rows: DataFrame, rows_each: int = 1) -> DataFrame:
 
 def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     """(user_id, probability of the label 1, predicted label) per member."""
-    scored = model.transform(inputs)
-    return scored.select(
-        "user_id",
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("int").alias("prediction"))
+    forests = model.stages[1:]
+    trees = sum(forest.getNumTrees for forest in forests)
+    probability = reduce(add, [vector_to_array(forest.getProbabilityCol())[1] * (forest.getNumTrees / trees) for forest in forests])
+    return model.transform(inputs).select("user_id", probability.alias("probability"),
+                                          (probability > 0.5).cast("int").alias("prediction"))
 
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """(feature, importance, rank): impurity importances, rank 1 the largest,
     ties by feature name."""
-    values = model.stages[-1].featureImportances.toArray()
+    values = sum(forest.getNumTrees * forest.featureImportances.toArray() for forest in model.stages[1:])
+    values = values / (values.sum() or 1)
     rows = [(name, float(v)) for name, v in zip(MODEL_FEATURES, values)]
     rows.sort(key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(rows)],

@@ -56,6 +56,25 @@ def test_forest_finds_planted_signal_and_reloads(spark, scratch):
     assert sorted(again) == sorted(P.score(model, members).collect())
 
 
+def test_large_forest_grows_in_parts(spark, scratch, monkeypatch):
+    """No fit keeps more tree nodes of rows than allowed, and all parts count alike in scores and importances."""
+    members = _planted_members(spark, n=200).persist()
+    monkeypatch.setattr(P, "FOREST_NODE_IDS", 2000)
+    model = P.fit_forest(members, trees=25, seed=1234, max_depth=4)
+    forests = model.stages[1:]
+    assert sum(f.getNumTrees for f in forests) == 25 and all(200 * f.getNumTrees <= 2000 for f in forests)
+    assert len({tree.toDebugString.split("\n", 1)[1] for f in forests for tree in f.trees}) > 20  # parts are not copies
+    whole = model.transform(members).select("user_id", *[f.getProbabilityCol() for f in forests]).collect()
+    expected = {r.user_id: sum(f.getNumTrees * v[1] for f, v in zip(forests, r[1:])) / 25 for r in whole}
+    scored = P.score(model, members).collect()
+    assert {r.user_id: r.probability for r in scored} == pytest.approx(expected)
+    assert all(r.prediction == (r.probability > 0.5) for r in scored)
+    ranked = P.importances(spark, model).collect()
+    assert ranked[0].feature == "pv" and sum(r.importance for r in ranked) == pytest.approx(1)
+    model.write().save(f"{scratch}/parts")
+    assert sorted(P.score(PipelineModel.load(f"{scratch}/parts"), members).collect()) == sorted(scored)
+
+
 def test_forest_settings():
     forest = P.forest_pipeline().getStages()[-1]
     assert forest.getNumTrees() == 200
