page_text: parse each page once and join its text, not its html

Symptom: Shuffled data grew much faster than the pages table (power 2.34), and CPU time was high for the work done.
Evidence: Once the table of page templates was too large to broadcast, the last join shuffled the html of every page (160 of 182 MB on 0.14 GB); the html was also parsed twice, before and after that join.
Fix: The first pass saves each page's text blocks and the subtrees that hold them; the joins read only these, and subtrees whose text is dropped anyway are no longer looked up. Counting templates is unchanged.
Effect: at 0.6 GB of input CPU 199 -> 228 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1130 -> 637 s, shuffle 2.44 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.38 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 170 -> 143 MB; with hot keys, at 0.6 GB of input CPU 188 -> 154 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -7,6 +7,9 @@ recurs, and subtrees found on many of them are deleted. Pages with the same
 article count as one, so an article with many addresses stays. What recurs too rarely to be counted as
 template, such as a menu that differs from page to page, goes if its element's
 name or class says that it isn't part of the article.
+
+Each page is parsed once. From then on only its text is read and moved, which on
+most sites is a small part of the html.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import re
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,6 +144,14 @@ def read_page(html: str) -> Page:
     return page
 
 
+def without_asides(page: Page) -> Page:
+    """The page without the blocks that are set aside, and without subtrees that hold no other block."""
+    kept = [not aside for aside in page.aside]
+    place = list(accumulate(kept, initial=0))
+    return Page(list(compress(page.blocks, kept)), list(compress(page.in_main, kept)), [False] * place[-1],
+                [(subtree, place[first], place[last]) for subtree, first, last in page.subtrees if place[first] < place[last]])
+
+
 def main_text(page: Page, template: set[int]) -> str:
     """The article's blocks, or all blocks of a page that marks no article, without template subtrees."""
     kept = [True] * len(page.blocks)
@@ -152,32 +164,40 @@ def main_text(page: Page, template: set[int]) -> str:
 
 
 def subtree_hashes(html: Column) -> Column:
-    """(page, subtrees): a hash of a page's article, or of all its html if it marks none, and its distinct subtrees."""
-    kind = pa.struct([("page", pa.binary()), ("subtrees", pa.list_(pa.int64()))])
-
-    @F.arrow_udf("struct<page binary, subtrees array<long>>")
+    """(page, subtrees, content): a hash of a page's article, or of all its html if it marks none, its distinct
+    subtrees, and the blocks and subtrees that its text depends on."""
+    span = pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
+    content = pa.struct([("blocks", pa.list_(pa.string())), ("in_main", pa.list_(pa.bool_())), ("subtrees", pa.list_(span))])
+    kind = pa.struct([("page", pa.binary()), ("subtrees", pa.list_(pa.int64())), ("content", content)])
+
+    @F.arrow_udf("struct<page binary, subtrees array<long>, content struct<blocks array<string>, in_main array<boolean>, "
+                 "subtrees array<struct<subtree long, first int, last int>>>>")
     def found(pages: pa.Array) -> pa.Array:
         rows = []
-        for html_ in pages.fill_null("").to_pylist():
+        for html_ in (value.as_py() for value in pages.fill_null("")):
             page = read_page(html_)
             article = "\0".join(b for b, main in zip(page.blocks, page.in_main) if main) or html_
-            rows.append({"page": blake2b(article.encode(), digest_size=8).digest(),
-                         "subtrees": sorted({subtree for subtree, _, _ in page.subtrees})})
+            left = without_asides(page)
+            rows.append((blake2b(article.encode(), digest_size=8).digest(), sorted({subtree for subtree, _, _ in page.subtrees}),
+                         (left.blocks, left.in_main, left.subtrees)))
         return pa.array(rows, kind)
 
     return found(html)
 
 
-def extracted(html: Column, templates: Column) -> Column:
-    """The main text of each page, given its template subtrees."""
+def extracted(content: Column, templates: Column) -> Column:
+    """The main text of each page, given the content that `subtree_hashes` found and its template subtrees."""
 
     @F.arrow_udf("string")
-    def text(pages: pa.Array, lists: pa.Array) -> pa.Array:
-        coded = lists.to_pylist() if lists.null_count < len(lists) else [None] * len(lists)
-        return pa.array([main_text(read_page(html_), set(own or ())) for html_, own in
-                         zip(pages.fill_null("").to_pylist(), coded)], pa.string())
+    def text(contents: pa.Array, lists: pa.Array) -> pa.Array:
+        texts = []
+        for left, own in zip(contents.to_pylist(), lists.to_pylist()):
+            subtrees = [(s["subtree"], s["first"], s["last"]) for s in left["subtrees"]]
+            page = Page(left["blocks"], left["in_main"], [False] * len(left["blocks"]), subtrees)
+            texts.append(main_text(page, set(own or ())))
+        return pa.array(texts, pa.string())
 
-    return text(html, templates)
+    return text(content, templates)
 
 
 def host(url: Column) -> Column:
@@ -185,20 +205,26 @@ def host(url: Column) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
-def page_templates(pages: DataFrame) -> DataFrame:
-    """(host, html, templates): the subtrees of each page that recur across its host; `html` is a hash.
+def read_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, url, host, html, page, subtrees, content) of every page; `html` is a hash."""
+    return save(pages.sparkSession, pages.select("page_id", "url", host(F.col("url")).alias("host"), F.xxhash64("html").alias("html"),
+                                                 subtree_hashes(F.col("html")).alias("read"))
+                .select("page_id", "url", "host", "html", "read.*"), "read-pages")
+
+
+def page_templates(read: DataFrame) -> DataFrame:
+    """(host, html, templates): the subtrees in each page's content that recur across its host.
 
-    Pages with equal articles count once. Pages without a template have no row.
+    Pages with equal articles count once. A subtree counts on pages that set it
+    aside too. Pages without a template in their content have no row.
     """
-    spark = pages.sparkSession
-    read = save(spark, pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("html"),
-                                    subtree_hashes(F.col("html")).alias("read"))
-                .where("host IS NOT NULL").select("host", "html", "read.*"), "page-subtrees")
+    spark, read = read.sparkSession, read.where("host IS NOT NULL")
     # Read back from a table, the joins can split what a very large host piles up.
     recurring = save(spark, read.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
                      .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
                      .select("host", "subtree"), "site-templates")
-    return save(spark, read.select("host", "html", F.explode("subtrees").alias("subtree")).join(recurring, ["host", "subtree"])
+    return save(spark, read.select("host", "html", F.explode("content.subtrees.subtree").alias("subtree"))
+                .join(recurring, ["host", "subtree"])
                 .groupBy("host", "html").agg(F.collect_set("subtree").alias("templates")), "page-templates")
 
 
@@ -208,10 +234,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null html has an empty text. Pages without a host share no template.
     Repeated rows get a row each; other columns are ignored.
     """
-    templates = page_templates(pages).withColumnsRenamed({"host": "of", "html": "in_html"})
-    return (pages.select("page_id", "url", "html")
-            .join(templates, (host(F.col("url")) == F.col("of")) & (F.xxhash64("html") == F.col("in_html")), "left")
-            .select("page_id", "url", extracted(F.col("html"), F.col("templates")).alias("text"))
+    read = read_pages(pages)
+    return (read.join(page_templates(read), ["host", "html"], "left")
+            .select("page_id", "url", extracted(F.col("content"), F.col("templates")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

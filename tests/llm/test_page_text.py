@@ -53,3 +53,36 @@ def test_templates_of_a_few_pages_count_on_large_hosts(spark):
     pages = [(i, "https://site.example/", f"<p>Own text {i}</p>{notice if i < 12 else ''}", "x", "y") for i in range(1000)]
     rows = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
     assert rows == {i: f"Own text {i}" for i in range(1000)}
+
+
+def test_subtrees_count_where_they_are_set_aside_too(spark):
+    notice = "<div><p>Moved to a new hall</p></div>"
+    pages = [(i, "https://site.example/", f"<p>Own text {i}</p><aside>{notice}</aside>", "x", "y") for i in range(9)]
+    pages += [(9, "https://site.example/", f"<p>Own text 9</p>{notice}<div class=menu>Menu</div>", "x", "y")]
+    rows = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert rows == {i: f"Own text {i}" for i in range(10)}
+
+
+def test_an_article_of_nothing_but_template_gives_way_to_the_text_around_it(spark):
+    wall = "<article><div>Sign in to read</div></article>"
+    pages = [(i, "https://site.example/", f"<p>Own text {i}</p>{wall}" + (f"<article>Part {i}</article>" if i else ""), "x", "y")
+             for i in range(12)]
+    rows = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert rows == {i: f"Part {i}" if i else "Own text 0" for i in range(12)}
+
+
+def test_odd_and_repeated_rows_get_a_row_each(spark):
+    menu = "<div><p>Same on every page</p></div>"
+    pages = [(i, "https://site.example/", f"{menu}<p>Own text {i}</p>", "x", "y") for i in range(12)]
+    pages += [pages[0], (12, None, pages[0][2], "x", "y"), (12, None, pages[0][2], "x", "y"), (None, None, None, None, None),
+              (13, "https://site.example/", None, "x", "y"), (14, "https://site.example/", "", "x", "y")]
+    found = sorted(((r.page_id, r.url, r.text, r.n_chars) for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()), key=str)
+    texts = [f"Own text {i}" for i in range(12)] + ["Own text 0"] + ["Same on every page Own text 0"] * 2 + [""] * 3
+    assert found == sorted(((page[0], page[1], text, len(text)) for page, text in zip(pages, texts)), key=str)
+
+
+def test_pages_are_parsed_once_and_their_html_is_not_joined(spark, scratch):
+    pages = [(i, "https://site.example/", f"<div>Menu</div><p>Own text {i}</p>", "x", "y") for i in range(12)]
+    spark.createDataFrame(pages, SCHEMA).write.parquet(f"{scratch}/pages")
+    source = spark.read.parquet(f"{scratch}/pages")
+    assert set(source.inputFiles()).isdisjoint(extract_text(source).inputFiles())
